@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions.formatting import rating_micros
+
 # A side is broadcast only when a bounded probe proves it has at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -22,23 +24,26 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_sums(df: DataFrame, *keys: str) -> DataFrame:
+def rating_sums(df: DataFrame, *keys: str, exact: bool = False) -> DataFrame:
     """Partial rating totals ``rating_sum, n_ratings`` per key.
 
     Totals, unlike means, can be re-aggregated exactly after a join or an explode, so analyses
     aggregate the fact table first at the finest grain they need and join dimensions afterwards.
     Map-side partial aggregation makes a hot key cost one row per task before the shuffle.
     """
-    return df.groupBy(*keys).agg(
-        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
-    )
+    aggs = [F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")]
+    if exact:
+        # Exact decimal total in millionths, for reports that round the exact mean.
+        aggs.append(F.sum(rating_micros("rating")).alias("rating_micros"))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def rollup_sums(df: DataFrame, *keys: str) -> DataFrame:
-    """Re-aggregate ``rating_sum, n_ratings`` totals to coarser keys."""
-    return df.groupBy(*keys).agg(
-        F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")
-    )
+    """Re-aggregate ``rating_sum, n_ratings`` (and ``rating_micros`` when present) to coarser keys."""
+    aggs = [F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")]
+    if "rating_micros" in df.columns:
+        aggs.append(F.sum("rating_micros").alias("rating_micros"))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def sums_to_stats(df: DataFrame, *keys: str) -> DataFrame:

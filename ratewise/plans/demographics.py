@@ -24,19 +24,22 @@ from ratewise.operators.relational import (
 )
 from ratewise.plans.ratings import attach_titles
 from ratewise.sources.dimensions import latest_films, latest_viewers
+from ratewise.plans import sql_fragments as _q
 
 
-def movie_user_totals(ratings: DataFrame) -> DataFrame:
-    return rating_sums(valid_ratings(ratings), "movie_id", "user_id")
+def movie_user_totals(ratings: DataFrame, exact: bool = False) -> DataFrame:
+    return rating_sums(valid_ratings(ratings), "movie_id", "user_id", exact=exact)
 
 
-def rated_by_attribute(ratings: DataFrame, viewers: DataFrame, attribute: Column, name: str) -> DataFrame:
+def rated_by_attribute(
+    ratings: DataFrame, viewers: DataFrame, attribute: Column, name: str, exact: bool = False
+) -> DataFrame:
     """``movie_id, <name>, rating_sum, n_ratings`` for ratings whose user has the attribute.
 
     Users missing from the catalog, or whose latest non-null value is absent, are dropped.
     """
     users = latest_viewers(viewers).select("user_id", attribute.alias(name)).where(F.col(name).isNotNull())
-    joined = movie_user_totals(ratings).join(users, "user_id")
+    joined = movie_user_totals(ratings, exact).join(users, "user_id")
     return rollup_sums(joined, "movie_id", name)
 
 
@@ -152,3 +155,82 @@ def viewer_age_bands(viewers: DataFrame) -> DataFrame:
         coarse_age_band(F.col("age")).alias("band_coarse"),
         fine_age_band(F.col("age")).alias("band_fine"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+_GENDER = "upper(" + _q.trim_ctl("u.gender") + ")"
+
+MOVIE_GENDER_PIVOT_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, {_q.latest_user_attr('gender')} "
+    "SELECT v.movie_id, coalesce(t.title, 'MovieID_' || v.movie_id) AS title, "
+    f"avg(v.rating) FILTER (WHERE {_GENDER} = 'M') AS male_avg, "
+    f"avg(v.rating) FILTER (WHERE {_GENDER} = 'F') AS female_avg "
+    "FROM valid v JOIN user_gender u ON v.user_id = u.user_id LEFT JOIN titles t ON v.movie_id = t.movie_id "
+    "GROUP BY v.movie_id, t.title"
+)
+
+TOP_MOVIE_GENDER_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, {_q.latest_user_attr('gender')} "
+    "SELECT v.movie_id, t.title, u.gender, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN user_gender u ON v.user_id = u.user_id JOIN titles t ON v.movie_id = t.movie_id "
+    "GROUP BY v.movie_id, t.title, u.gender ORDER BY avg_rating DESC, v.movie_id, u.gender LIMIT 20"
+)
+
+_COARSE = _q.COARSE_BAND.format(a="u.age")
+_FINE = _q.FINE_BAND.format(a="u.age")
+
+MOVIE_AGE_PIVOT_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, {_q.latest_user_attr('age')} "
+    "SELECT v.movie_id, coalesce(t.title, 'MovieID_' || v.movie_id) AS title, "
+    f"avg(v.rating) FILTER (WHERE {_COARSE} = '0-18') AS avg_0_18, "
+    f"avg(v.rating) FILTER (WHERE {_COARSE} = '18-35') AS avg_18_35, "
+    f"avg(v.rating) FILTER (WHERE {_COARSE} = '35-50') AS avg_35_50, "
+    f"avg(v.rating) FILTER (WHERE {_COARSE} = '50+') AS avg_50_plus "
+    "FROM valid v JOIN user_age u ON v.user_id = u.user_id LEFT JOIN titles t ON v.movie_id = t.movie_id "
+    "GROUP BY v.movie_id, t.title"
+)
+
+TOP_MOVIE_AGE_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, {_q.latest_user_attr('age')} "
+    f"SELECT v.movie_id, t.title, {_FINE} AS age_group, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN user_age u ON v.user_id = u.user_id JOIN titles t ON v.movie_id = t.movie_id "
+    "GROUP BY 1, 2, 3 ORDER BY avg_rating DESC, movie_id, age_group LIMIT 20"
+)
+
+TOP_OCCUPATIONS_SQL = (
+    f"WITH {_q.VALID}, {_q.latest_user_attr('occupation_id')} "
+    "SELECT p.occupation_id, p.occupation, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN user_occupation_id u ON v.user_id = u.user_id "
+    "JOIN professions p ON u.occupation_id = p.occupation_id "
+    "GROUP BY 1, 2 ORDER BY avg_rating DESC, p.occupation_id LIMIT 10"
+)
+
+GENRE_GENDER_STATS_SQL = (
+    f"WITH {_q.VALID}, {_q.GENRE_LABELS}, {_q.latest_user_attr('gender')} "
+    f"SELECT l.genre, {_GENDER} AS gender, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN labels l ON v.movie_id = l.movie_id JOIN user_gender u ON v.user_id = u.user_id "
+    f"WHERE {_GENDER} IN ('M', 'F') GROUP BY 1, 2"
+)
+
+GENRE_AGE_BAND_STATS_SQL = (
+    f"WITH {_q.VALID}, {_q.GENRE_LABELS}, {_q.latest_user_attr('age')} "
+    f"SELECT l.genre, {_FINE} AS age_group, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN labels l ON v.movie_id = l.movie_id JOIN user_age u ON v.user_id = u.user_id GROUP BY 1, 2"
+)
+
+OCCUPATION_GENRE_STATS_SQL = (
+    f"WITH {_q.VALID}, {_q.GENRE_LABELS}, {_q.latest_user_attr('occupation_id')} "
+    "SELECT p.occupation_id, p.occupation, l.genre, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN labels l ON v.movie_id = l.movie_id JOIN user_occupation_id u ON v.user_id = u.user_id "
+    "JOIN professions p ON u.occupation_id = p.occupation_id GROUP BY 1, 2, 3"
+)
+
+VIEWER_AGE_BANDS_SQL = (
+    "WITH users AS (SELECT DISTINCT user_id FROM viewers), "
+    f"{_q.latest_user_attr('age')} "
+    "SELECT users.user_id, u.age, "
+    f"CASE WHEN u.age IS NULL THEN NULL ELSE {_COARSE} END AS band_coarse, "
+    f"CASE WHEN u.age IS NULL THEN NULL ELSE {_FINE} END AS band_fine "
+    "FROM users LEFT JOIN user_age u ON users.user_id = u.user_id"
+)

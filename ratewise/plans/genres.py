@@ -22,6 +22,7 @@ from ratewise.operators.relational import (
     valid_ratings,
 )
 from ratewise.sources.dimensions import latest_films
+from ratewise.plans import sql_fragments as _q
 
 
 def genre_pairs_totals(ratings: DataFrame, films: DataFrame, *extra_keys: str) -> DataFrame:
@@ -112,3 +113,40 @@ def approx_rating_quantiles(ratings: DataFrame, films: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_cum") >= p90_rank, F.col("rating"))).alias("p90"),
         F.first("n_ratings").cast("bigint").alias("n_ratings"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+_PAIRS = f"WITH {_q.VALID}, {_q.GENRE_LABELS}, pairs AS (SELECT v.*, l.genre FROM valid v JOIN labels l ON v.movie_id = l.movie_id) "
+
+GENRE_RATING_STATS_SQL = _PAIRS + "SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre"
+
+TOP_GENRES_SQL = (
+    _PAIRS + "SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre "
+    "ORDER BY avg_rating DESC, genre LIMIT 10"
+)
+
+RATING_SHARE_BY_GENRE_SQL = (
+    _PAIRS + "SELECT genre, count(*) AS n_ratings, count(*) / sum(count(*)) OVER () AS share FROM pairs GROUP BY genre"
+)
+
+GENRE_YEARLY_TREND_SQL = (
+    _PAIRS + f"SELECT genre, {_q.utc_year('ts')} AS year, avg(rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM pairs WHERE ts IS NOT NULL GROUP BY 1, 2"
+)
+
+MOVIE_GENRE_PAIRS_SQL = f"WITH {_q.GENRE_LABELS} SELECT movie_id, genre FROM labels"
+
+TOP_MOVIES_PER_GENRE_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, {_q.GENRE_LABELS}, stats AS ("
+    "SELECT v.movie_id, t.title, avg(v.rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid v JOIN titles t ON v.movie_id = t.movie_id GROUP BY v.movie_id, t.title HAVING count(*) >= 5), "
+    "ranked AS (SELECT l.genre, s.*, row_number() OVER (PARTITION BY l.genre ORDER BY s.avg_rating DESC, s.movie_id) AS rn "
+    "FROM stats s JOIN labels l ON s.movie_id = l.movie_id) "
+    "SELECT genre, movie_id, title, avg_rating, n_ratings FROM ranked WHERE rn <= 5"
+)
+
+APPROX_RATING_QUANTILES_SQL = (
+    _PAIRS + "SELECT genre, quantile_disc(rating, 0.5) AS p50, quantile_disc(rating, 0.9) AS p90, "
+    "count(*) AS n_ratings FROM pairs GROUP BY genre"
+)

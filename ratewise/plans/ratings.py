@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.calendar import utc_day, utc_month_start, utc_year
 from ratewise.operators.relational import arg_max, rating_stats, top_k, valid_ratings
 from ratewise.sources.dimensions import latest_films
+from ratewise.plans import sql_fragments as _q
 
 FALLBACK_TITLE_PREFIX = "MovieID_"
 
@@ -211,3 +212,75 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     return rating_stats(timed.withColumn("day", utc_day("ts")), "day").select(
         "day", "n_ratings", "avg_rating"
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+_MOVIE_STATS = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, stats AS ("
+    "SELECT v.movie_id, coalesce(t.title, 'MovieID_' || v.movie_id) AS title, "
+    "avg(v.rating) AS avg_rating, count(*) AS n_ratings, t.title IS NOT NULL AS known "
+    "FROM valid v LEFT JOIN titles t ON v.movie_id = t.movie_id GROUP BY v.movie_id, t.title) "
+)
+
+MOVIE_RATING_STATS_SQL = _MOVIE_STATS + "SELECT movie_id, title, avg_rating, n_ratings FROM stats"
+
+BEST_MOVIE_SQL = (
+    _MOVIE_STATS + "SELECT movie_id, title, avg_rating, n_ratings FROM stats WHERE n_ratings >= 5 "
+    "ORDER BY avg_rating DESC, movie_id LIMIT 1"
+)
+
+TOP_MOVIES_SQL = (
+    _MOVIE_STATS + "SELECT movie_id, title, avg_rating, n_ratings FROM stats WHERE known AND n_ratings >= 5 "
+    "ORDER BY avg_rating DESC, movie_id LIMIT 10"
+)
+
+YEARLY_RATING_STATS_SQL = (
+    f"WITH {_q.VALID} SELECT {_q.utc_year('ts')} AS year, avg(rating) AS avg_rating, count(*) AS n_ratings "
+    "FROM valid WHERE ts IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+
+MONTHLY_RATING_TREND_SQL = (
+    f"WITH {_q.VALID} SELECT date_trunc('month', {_q.utc_day('ts')}) AS month, count(*) AS n_ratings, "
+    "avg(rating) AS avg_rating, count(DISTINCT user_id) AS n_users FROM valid WHERE ts IS NOT NULL GROUP BY 1"
+)
+
+USER_RATING_PROFILES_SQL = (
+    f"WITH {_q.VALID} SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating, "
+    "count(DISTINCT movie_id) AS n_movies, min(ts) AS first_ts, max(ts) AS last_ts FROM valid GROUP BY user_id"
+)
+
+MOVIE_RATING_HISTOGRAM_SQL = (
+    f"WITH {_q.VALID} SELECT movie_id, rating, count(*) AS n FROM valid GROUP BY movie_id, rating"
+)
+
+DISTINCT_RATING_ROWS_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts, src_file FROM movie_ratings"
+
+CURRENT_USER_RATINGS_SQL = (
+    f"WITH {_q.VALID} SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts "
+    "FROM valid WHERE ts IS NOT NULL GROUP BY user_id, movie_id"
+)
+
+UNKNOWN_REFERENCE_COUNTS_SQL = (
+    f"WITH {_q.VALID}, f AS (SELECT DISTINCT movie_id FROM films), u AS (SELECT DISTINCT user_id FROM viewers), "
+    "flags AS (SELECT f.movie_id IS NULL AS um, u.user_id IS NULL AS uu FROM valid v "
+    "LEFT JOIN f ON v.movie_id = f.movie_id LEFT JOIN u ON v.user_id = u.user_id) "
+    "SELECT count(*) AS n_ratings, count(*) FILTER (WHERE um) AS unknown_movie, "
+    "count(*) FILTER (WHERE uu) AS unknown_user, count(*) FILTER (WHERE um AND uu) AS unknown_both FROM flags"
+)
+
+RELEASE_YEAR_STATS_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, years AS (SELECT movie_id, "
+    f"CAST(regexp_extract({_q.trim_ctl('title')}, '\\(([0-9]{{4}})\\)$', 1) AS INTEGER) AS release_year "
+    f"FROM titles WHERE regexp_matches({_q.trim_ctl('title')}, '\\([0-9]{{4}}\\)$')) "
+    "SELECT release_year, avg(rating) AS avg_rating, count(*) AS n_ratings, count(DISTINCT v.movie_id) AS n_movies "
+    "FROM valid v JOIN years y ON v.movie_id = y.movie_id GROUP BY release_year"
+)
+
+QUARANTINE_BAD_RATINGS_SQL = (
+    "SELECT * FROM (SELECT user_id, movie_id, rating, ts, src_file, CASE "
+    "WHEN movie_id IS NULL OR movie_id = '' THEN 'no_movie' WHEN rating IS NULL THEN 'no_rating' "
+    "WHEN isnan(rating) THEN 'nan_rating' "
+    "WHEN rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'off_scale' "
+    "WHEN ts IS NULL THEN 'no_ts' END AS reason FROM movie_ratings) WHERE reason IS NOT NULL"
+)

@@ -22,6 +22,7 @@ from ratewise.operators.relational import (
 )
 from ratewise.operators.tfidf import top_keywords
 from ratewise.sources.dimensions import normalized_stopwords
+from ratewise.plans import sql_fragments as _q
 
 LABELS = ["aspect", "category", "sentiment"]
 
@@ -191,3 +192,113 @@ def stopword_hits(reviews: DataFrame, stop_terms: DataFrame) -> DataFrame:
     hits = count_by(raw_tokens(reviews).select("word").join(small, "word"), "word", name="hits")
     joined = stops.join(hits, stops["stopword"] == hits["word"], "left")
     return joined.select("stopword", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+_TOK = f"WITH {_q.TOKENS} "
+
+REVIEW_TOKENS_SQL = _TOK + "SELECT id, word, aspect, category, sentiment FROM tokens"
+
+TOP_WORDS_SQL = _TOK + "SELECT word, count(*) AS freq FROM tokens GROUP BY word ORDER BY freq DESC, word LIMIT 5"
+
+FREQUENT_WORDS_SQL = _TOK + "SELECT word, count(*) AS freq FROM tokens GROUP BY word HAVING count(*) > 500"
+
+CATEGORY_COUNTS_SQL = (
+    f"WITH {_q.RECORDS} SELECT category, count(*) AS total_comments FROM records GROUP BY category "
+    "ORDER BY total_comments DESC, category"
+)
+
+ASPECT_COUNTS_SQL = (
+    f"WITH {_q.RECORDS} SELECT aspect, count(*) AS total_comments FROM records GROUP BY aspect "
+    "ORDER BY total_comments DESC, aspect"
+)
+
+
+def _most(by: str, sentiment: str) -> str:
+    return (
+        f"WITH {_q.RECORDS} SELECT {by}, count(*) AS total_{sentiment} FROM records "
+        f"WHERE lower(sentiment) = '{sentiment}' GROUP BY {by} ORDER BY total_{sentiment} DESC, {by} LIMIT 1"
+    )
+
+
+MOST_NEGATIVE_CATEGORY_SQL = _most("category", "negative")
+MOST_POSITIVE_CATEGORY_SQL = _most("category", "positive")
+MOST_NEGATIVE_ASPECT_SQL = _most("aspect", "negative")
+MOST_POSITIVE_ASPECT_SQL = _most("aspect", "positive")
+
+
+def _sentiment_words(sentiment: str) -> str:
+    return _TOK + (
+        "SELECT category, word, freq FROM (SELECT category, word, count(*) AS freq, "
+        "row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, word) AS rn "
+        f"FROM tokens WHERE sentiment = '{sentiment}' GROUP BY category, word) WHERE rn <= 5"
+    )
+
+
+TOP_POSITIVE_WORDS_SQL = _sentiment_words("positive")
+TOP_NEGATIVE_WORDS_SQL = _sentiment_words("negative")
+
+
+def _keywords(by: str) -> str:
+    return _TOK + (
+        f"SELECT {by}, word, tf, df, score FROM (SELECT *, row_number() OVER (PARTITION BY {by} "
+        f"ORDER BY score DESC, word) AS rn FROM (SELECT {by}, word, tf, df, tf * ln(n / df) AS score FROM ("
+        f"SELECT {by}, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df, "
+        f"count(DISTINCT {by}) OVER () AS n FROM tokens WHERE {by} IS NOT NULL GROUP BY {by}, word))) WHERE rn <= 5"
+    )
+
+
+CATEGORY_KEYWORDS_SQL = _keywords("category")
+ASPECT_KEYWORDS_SQL = _keywords("aspect")
+
+CATEGORY_ASPECT_COUNTS_SQL = (
+    f"WITH {_q.RECORDS} SELECT category, aspect, count(*) AS n_records FROM records GROUP BY 1, 2"
+)
+
+CATEGORY_SENTIMENT_COUNTS_SQL = (
+    f"WITH {_q.RECORDS} SELECT category, lower(sentiment) AS sentiment, count(*) AS n_records FROM records GROUP BY 1, 2"
+)
+
+SENTIMENT_SHARE_BY_ASPECT_SQL = (
+    f"WITH {_q.RECORDS} SELECT aspect, count(*) AS n_records, "
+    "count(*) FILTER (WHERE lower(sentiment) = 'positive') AS n_positive, "
+    "count(*) FILTER (WHERE lower(sentiment) = 'negative') AS n_negative, "
+    "count(*) FILTER (WHERE lower(sentiment) = 'positive') / count(*) AS positive_share FROM records GROUP BY aspect"
+)
+
+REVIEW_LENGTH_STATS_SQL = (
+    f"WITH {_q.STOPWORDS}, {_q.RECORDS}, numbered AS (SELECT row_number() OVER () AS rec, * FROM records), "
+    "toks AS (SELECT rec, word FROM (SELECT rec, unnest(string_split("
+    + _q.CLEAN_TEXT
+    + ", ' ')) AS word FROM numbered WHERE review IS NOT NULL) "
+    r"WHERE regexp_matches(word, '[^\x00-\x20]') AND word NOT IN (SELECT word FROM stops)), "
+    "per AS (SELECT n.rec, n.category, count(t.word) AS k FROM numbered n LEFT JOIN toks t ON n.rec = t.rec "
+    "GROUP BY n.rec, n.category) "
+    "SELECT category, count(*) AS n_records, avg(k) AS avg_tokens, max(k) AS max_tokens FROM per GROUP BY category"
+)
+
+DISTINCT_WORDS_BY_CATEGORY_SQL = (
+    _TOK + "SELECT category, count(DISTINCT word) AS n_words, count(*) AS n_tokens FROM tokens GROUP BY category"
+)
+
+WORD_DOCUMENT_FREQUENCY_SQL = (
+    _TOK + "SELECT word, count(DISTINCT id) AS n_reviews, count(DISTINCT category) AS n_categories, "
+    "count(*) AS freq FROM tokens GROUP BY word"
+)
+
+REVIEW_CLEAN_TEXT_SQL = (
+    f"WITH {_q.RECORDS} SELECT id, aspect, category, {_q.CLEAN_TEXT} AS clean FROM records WHERE review IS NOT NULL"
+)
+
+STOPWORD_HITS_SQL = (
+    f"WITH {_q.STOPWORDS}, {_q.RAW_TOKENS} SELECT s.word AS stopword, count(r.word) AS hits "
+    "FROM stops s LEFT JOIN raw_tokens r ON s.word = r.word GROUP BY s.word"
+)
+
+LOAD_STOP_TERMS_SQL = f"WITH {_q.STOPWORDS} SELECT word AS stopword FROM stops"
+
+REVIEW_TOKEN_EXPORT_SQL = _TOK + (
+    "SELECT concat_ws(';', coalesce(id, ''), coalesce(word, ''), coalesce(aspect, ''), coalesce(category, ''), "
+    "coalesce(sentiment, '')) AS line FROM tokens"
+)

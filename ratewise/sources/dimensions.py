@@ -36,3 +36,20 @@ def latest_viewers(viewers: DataFrame) -> DataFrame:
 def normalized_stopwords(stop_terms: DataFrame) -> DataFrame:
     """Lower-cased, edge-trimmed, distinct stop words; inner spaces stay, so phrases stay phrases."""
     return stop_terms.select(strip_control(F.lower("stopword")).alias("stopword")).distinct()
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+LOAD_FILMS_SQL = (
+    "SELECT movie_id, arg_max(title, line_no) AS title, "
+    "arg_max(genres, line_no) FILTER (WHERE genres IS NOT NULL) AS genres FROM films GROUP BY movie_id"
+)
+
+LOAD_VIEWERS_SQL = "SELECT user_id, " + ", ".join(
+    f"arg_max({c}, line_no) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+    for c in ("gender", "age", "occupation_id", "zip_code")
+) + " FROM viewers GROUP BY user_id"
+
+LOAD_STOP_TERMS_SQL = (
+    "SELECT DISTINCT regexp_replace(lower(stopword), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS stopword "
+    "FROM stop_terms"
+)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.text import strip_control, strip_trailing_cr
 
-FIELD_SEPARATOR = r",\s*"
+FIELD_SEPARATOR = r",[ \t\n\x0B\f\r]*"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NON_FINITE = r"^(?i)[+-]?(nan|inf|infinity)$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -88,3 +88,31 @@ def reject_counts(lines: DataFrame) -> DataFrame:
         .groupBy("file", "reason")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+_FIELDS = (
+    "WITH lines AS (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS body FROM rating_lines), "
+    "split AS (SELECT *, list_transform(regexp_split_to_array(body, ',[ \\t\\n\\x0B\\f\\r]*'), "
+    "lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS fields FROM lines), "
+    "classified AS (SELECT *, CASE WHEN NOT regexp_matches(body, '[^\\x00-\\x20]') THEN 'blank' "
+    "WHEN len(fields) < 3 OR fields[1] = '' OR fields[2] = '' THEN 'too_few_fields' "
+    "WHEN regexp_full_match(fields[3], '(?i)[+-]?(nan|inf|infinity)') THEN 'non_finite' "
+    "WHEN NOT regexp_full_match(fields[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'bad_rating' "
+    "END AS reason FROM split) "
+)
+
+INGEST_RATING_LINES_SQL = _FIELDS + (
+    "SELECT file, line_no, fields[1] AS user_id, fields[2] AS movie_id, CAST(fields[3] AS DOUBLE) AS rating, "
+    "CASE WHEN regexp_full_match(fields[4], '[+-]?[0-9]+(\\.0*)?') "
+    "THEN CAST(regexp_extract(fields[4], '^[+-]?[0-9]+') AS BIGINT) END AS ts FROM classified WHERE reason IS NULL"
+)
+
+RATING_REJECT_COUNTS_SQL = _FIELDS + (
+    "SELECT file, reason, count(*) AS n_lines FROM classified WHERE reason IS NOT NULL GROUP BY file, reason"
+)
+
+APPEND_RATING_BATCH_SQL = (
+    "SELECT user_id, movie_id, rating, ts, src_file FROM movie_ratings UNION ALL "
+    "SELECT user_id, movie_id, rating, ts, file AS src_file FROM (" + INGEST_RATING_LINES_SQL + ")"
+)

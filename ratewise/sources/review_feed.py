@@ -33,3 +33,19 @@ def rejected_review_lines(lines: DataFrame) -> DataFrame:
     """Feed lines that do not fit the record pattern, kept for inspection."""
     body = strip_trailing_cr(F.col("line"))
     return lines.where(~body.rlike(REVIEW_RECORD)).select("file", "line_no", "line")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+_RECORD_SQL = "'(?s)^([0-9]+);(.*);([^;]+);([^;]+);([^;]+)$'"
+
+INGEST_REVIEW_LINES_SQL = (
+    "WITH lines AS (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS body FROM review_lines) "
+    "SELECT file, line_no, "
+    + ", ".join(f"regexp_extract(body, {_RECORD_SQL}, {i + 1}) AS {n}" for i, n in enumerate(REVIEW_FIELDS))
+    + f" FROM lines WHERE regexp_matches(body, {_RECORD_SQL})"
+)
+
+APPEND_REVIEW_BATCH_SQL = (
+    "SELECT id, review, aspect, category, sentiment FROM hotel_reviews UNION ALL "
+    "SELECT id, review, aspect, category, sentiment FROM (" + INGEST_REVIEW_LINES_SQL + ")"
+)
