@@ -15,7 +15,7 @@ from ratewise.sinks.text import write_delimited, write_report_lines
 from ratewise.sources.dimensions import latest_films, latest_viewers, normalized_stopwords
 from ratewise.sources.rating_feed import reject_counts
 from ratewise.sources.tables import load_table
-from ratewise.workspace import ensure_checkpoint_dir, output_path
+from ratewise.workspace import ensure_checkpoint_dir, input_scope, output_path
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,7 +33,9 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = _t(spark, data_dir, "rating_lines")
     return ingest.ingest_rating_feed(
-        lines, output_path(spark, "tables", "ratings_typed"), output_path(spark, "quarantine", "rating_lines")
+        lines,
+        output_path(spark, "tables", input_scope(data_dir), "ratings_typed"),
+        output_path(spark, "quarantine", input_scope(data_dir), "rating_lines"),
     )
 
 
@@ -44,7 +46,7 @@ def rating_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_rating_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     history, lines = _t(spark, data_dir, "movie_ratings", "rating_lines")
-    return ingest.append_rating_batch(history, lines, output_path(spark, "tables", "rating_feed_batches"))
+    return ingest.append_rating_batch(history, lines, output_path(spark, "tables", input_scope(data_dir), "rating_feed_batches"))
 
 
 def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,15 @@ def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = _t(spark, data_dir, "review_lines")
     return ingest.ingest_review_feed(
-        lines, output_path(spark, "tables", "reviews_typed"), output_path(spark, "quarantine", "review_lines")
+        lines,
+        output_path(spark, "tables", input_scope(data_dir), "reviews_typed"),
+        output_path(spark, "quarantine", input_scope(data_dir), "review_lines"),
     )
 
 
 def append_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     revs, lines = _t(spark, data_dir, "hotel_reviews", "review_lines")
-    return ingest.append_review_batch(revs, lines, output_path(spark, "tables", "review_feed_batches"))
+    return ingest.append_review_batch(revs, lines, output_path(spark, "tables", input_scope(data_dir), "review_feed_batches"))
 
 
 def load_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,3 +366,59 @@ def category_keywords_export(spark: SparkSession, data_dir: str) -> DataFrame:
         _tokens(spark, data_dir), output_path(spark, "exports", "category_keywords")
     )
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, "streams", input_scope(data_dir), name)
+
+
+def streaming_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.ratings import ingest_rating_stream
+
+    return ingest_rating_stream(
+        spark, data_dir, _stream_dir(spark, data_dir, "rating_ingest"), "rating_lines.parquet"
+    )
+
+
+def streaming_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.ratings import movie_stats_stream
+
+    return movie_stats_stream(
+        spark, data_dir, _stream_dir(spark, data_dir, "movie_stats"), "movie_ratings.parquet"
+    )
+
+
+def streaming_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.ratings import daily_counts_stream
+
+    return daily_counts_stream(
+        spark, data_dir, _stream_dir(spark, data_dir, "daily_rating_counts"), "movie_ratings.parquet"
+    )
+
+
+def streaming_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.ratings import trending_movies_stream
+
+    return trending_movies_stream(
+        spark, data_dir, _stream_dir(spark, data_dir, "trending_movies"), file_glob="movie_ratings.parquet"
+    )
+
+
+def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.reviews import word_counts_stream
+
+    (stops,) = _t(spark, data_dir, "stop_terms")
+    return word_counts_stream(
+        spark, data_dir, stops, _stream_dir(spark, data_dir, "word_counts"), "hotel_reviews.parquet"
+    )
+
+
+def streaming_category_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.reviews import category_sentiment_stream
+
+    return category_sentiment_stream(
+        spark, data_dir, _stream_dir(spark, data_dir, "category_sentiment_counts"), "hotel_reviews.parquet"
+    )

@@ -7,6 +7,7 @@ machine-local temporary folder; a session without the setting is refused.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -34,3 +35,13 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable path for a job's output under the shared root (the same on every rerun)."""
     return os.path.join(shared_root(spark), PACKAGE_FOLDER, *parts)
+
+
+def input_scope(data_dir: str) -> str:
+    """A short, stable folder name for one input location.
+
+    Stateful outputs (streaming checkpoints, idempotently appended batches) belong to the input
+    they were built from; scoping them keeps two inputs from ever sharing state.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return f"input-{digest}"
