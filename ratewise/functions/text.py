@@ -41,12 +41,14 @@ def clean_review_text(c: Column | str) -> Column:
 
 
 def review_token_array(c: Column | str) -> Column:
-    """Split cleaned review text on single spaces and keep tokens that are not blank.
+    """Split cleaned review text on single spaces; an inner tab stays inside its token.
 
-    An inner tab stays inside its token; a token made only of characters up to U+0020 is
-    dropped.  The filter runs as a higher-order function, so no row is exploded twice.
+    Pieces made only of characters up to U+0020 are not tokens: filter exploded pieces with
+    ``is_token`` (a code-generated row filter, unlike a lambda over the array).
     """
-    return F.filter(
-        F.split(clean_review_text(c), " "),
-        lambda t: F.regexp_like(t, F.lit(r"[^\x00-\x20]")),
-    )
+    return F.split(clean_review_text(c), " ")
+
+
+def is_token(c: Column | str) -> Column:
+    """True for a piece holding at least one character above U+0020."""
+    return _col(c).rlike(r"[^\x00-\x20]")

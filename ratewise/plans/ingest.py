@@ -10,10 +10,11 @@ write only when the whole job succeeds, so a stop mid-write leaves the previous
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.sources.rating_feed import parse_rating_lines, rejected_rating_lines
+from ratewise.sources.rating_feed import classify_rating_lines, parse_rating_lines, typed_ratings
 from ratewise.sources.review_feed import parse_review_lines, rejected_review_lines
 
 HISTORY_COLUMNS = ["user_id", "movie_id", "rating", "ts", "src_file"]
@@ -30,9 +31,16 @@ def _write_partitioned_by_file(df: DataFrame, path: str) -> None:
 
 
 def ingest_rating_feed(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write typed ratings and the rejected lines (with reasons); return the typed table."""
-    _write_partitioned_by_file(parse_rating_lines(lines).withColumn("src_file", F.col("file")), table_dir)
-    _write_partitioned_by_file(rejected_rating_lines(lines).withColumn("src_file", F.col("file")), quarantine_dir)
+    """Write typed ratings and the rejected lines (with reasons); return the typed table.
+
+    The lines are classified once and kept (memory, spilling to disk) for the two writes; a lost
+    cached block is recomputed from the feed.
+    """
+    classified = classify_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_partitioned_by_file(typed_ratings(classified).withColumn("src_file", F.col("file")), table_dir)
+    rejects = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    _write_partitioned_by_file(rejects.withColumn("src_file", F.col("file")), quarantine_dir)
+    classified.unpersist()
     spark = lines.sparkSession
     return spark.read.parquet(table_dir).select(
         "file", "line_no", "user_id", "movie_id", "rating", "ts"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import utc_day, utc_month_start, utc_year
-from ratewise.operators.relational import arg_max, rating_stats, top_k, valid_ratings
+from ratewise.operators.relational import arg_max, rating_stats, spread, top_k, valid_ratings
 from ratewise.sources.dimensions import latest_films
 from ratewise.plans import sql_fragments as _q
 
@@ -118,7 +118,7 @@ def current_user_ratings(ratings: DataFrame) -> DataFrame:
     ``max_by`` over a ``(ts, rating)`` struct is a plain hash aggregate with map-side combine, so
     a heavy rater's many repeats are reduced before the shuffle.
     """
-    clean = valid_ratings(ratings).where(F.col("ts").isNotNull())
+    clean = spread(valid_ratings(ratings).where(F.col("ts").isNotNull()))
     latest = clean.groupBy("user_id", "movie_id").agg(
         F.max(F.struct("ts", "rating")).alias("_latest")
     )

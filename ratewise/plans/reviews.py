@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.text import clean_review_text, lower_label, review_token_array
+from ratewise.functions.text import clean_review_text, is_token, lower_label, review_token_array
 from ratewise.operators.relational import (
     arg_max,
     broadcast_if_small,
     count_by,
+    spread,
     top_k,
     top_k_per_group,
 )
@@ -38,14 +39,14 @@ def review_records(reviews: DataFrame) -> DataFrame:
 
 def raw_tokens(reviews: DataFrame) -> DataFrame:
     """Every token occurrence before stop-word removal, with the record's labels."""
-    records = review_records(reviews).where(F.col("review").isNotNull())
+    records = spread(review_records(reviews).where(F.col("review").isNotNull()))
     return records.select(
         "id",
         F.explode(review_token_array(F.col("review"))).alias("word"),
         "aspect",
         "category",
         lower_label(F.col("sentiment")).alias("sentiment"),
-    )
+    ).where(is_token("word"))
 
 
 def review_tokens(reviews: DataFrame, stop_terms: DataFrame) -> DataFrame:
@@ -149,8 +150,10 @@ def review_length_stats(reviews: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """
     records = review_records(reviews).withColumn("_rec", F.monotonically_increasing_id())
     stops = broadcast_if_small(normalized_stopwords(stop_terms).withColumnRenamed("stopword", "word"))
-    words = records.where(F.col("review").isNotNull()).select(
-        "_rec", F.explode(review_token_array(F.col("review"))).alias("word")
+    words = (
+        spread(records.where(F.col("review").isNotNull()))
+        .select("_rec", F.explode(review_token_array(F.col("review"))).alias("word"))
+        .where(is_token("word"))
     )
     kept = words.join(stops, "word", "left_anti").groupBy("_rec").agg(F.count(F.lit(1)).alias("_n"))
     per_record = records.select("_rec", "category").join(kept, "_rec", "left").fillna(0, subset=["_n"])

@@ -2,7 +2,8 @@
 
 One dialect separates with ``", "`` and ends lines with CRLF, the other uses a bare comma.
 Fields are separated by a comma plus any following white space and trimmed of characters up to
-U+0020.  A line is rejected for the first reason that applies, in this order:
+U+0020.  Trimming the whole line and splitting on a comma with the characters up to U+0020 around
+it gives the same fields in one built-in ``split`` (no per-element lambda).  A line is rejected for the first reason that applies, in this order:
 
 ``blank``           nothing but characters up to U+0020
 ``too_few_fields``  fewer than three fields, or an empty user or movie field
@@ -19,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import strip_control, strip_trailing_cr
+from ratewise.operators.relational import spread
 
-FIELD_SEPARATOR = r",[ \t\n\x0B\f\r]*"
+FIELD_SEPARATOR = r"[\x00-\x20]*,[\x00-\x20]*"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NON_FINITE = r"^(?i)[+-]?(nan|inf|infinity)$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -30,7 +32,7 @@ REJECT_REASONS = ["blank", "too_few_fields", "bad_rating", "non_finite"]
 
 def rating_line_fields(line: Column) -> Column:
     """The trimmed fields of a feed line, as an array."""
-    return F.transform(F.split(strip_trailing_cr(line), FIELD_SEPARATOR), strip_control)
+    return F.split(strip_control(strip_trailing_cr(line)), FIELD_SEPARATOR)
 
 
 def _reject_reason(body: Column, fields: Column) -> Column:
@@ -47,9 +49,8 @@ def _reject_reason(body: Column, fields: Column) -> Column:
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and ``reason`` (null for a kept line) to ``(file, line_no, line)`` rows."""
-    body = strip_trailing_cr(F.col("line"))
     fields = rating_line_fields(F.col("line"))
-    return lines.select(
+    return spread(lines).select(
         "file",
         "line_no",
         "line",
@@ -59,7 +60,11 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Typed ratings from kept feed lines; one row per kept line, repeats included."""
-    classified = classify_rating_lines(lines)
+    return typed_ratings(classify_rating_lines(lines))
+
+
+def typed_ratings(classified: DataFrame) -> DataFrame:
+    """Typed ratings from the kept rows of ``classify_rating_lines``."""
     ts_text = F.get(F.col("fields"), 3)
     return classified.where(F.col("reason").isNull()).select(
         "file",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import strip_trailing_cr
+from ratewise.operators.relational import spread
 
 # (?s) lets the text span any character, including rare line separators inside a review.
 REVIEW_RECORD = r"(?s)^([0-9]+);(.*);([^;]+);([^;]+);([^;]+)$"
@@ -21,7 +22,7 @@ REVIEW_FIELDS = ["id", "review", "aspect", "category", "sentiment"]
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Labelled review rows from ``(file, line_no, line)``; one row per kept line."""
     body = strip_trailing_cr(F.col("line"))
-    staged = lines.select("file", "line_no", body.alias("body"))
+    staged = spread(lines).select("file", "line_no", body.alias("body"))
     return staged.where(F.col("body").rlike(REVIEW_RECORD)).select(
         "file",
         "line_no",
