@@ -422,3 +422,24 @@ def streaming_category_sentiment_counts(spark: SparkSession, data_dir: str) -> D
     return category_sentiment_stream(
         spark, data_dir, _stream_dir(spark, data_dir, "category_sentiment_counts"), "hotel_reviews.parquet"
     )
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.approx import approx_distinct_raters as run
+
+    return run(*_t(spark, data_dir, "movie_ratings"))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.approx import approx_top_words as run
+
+    return run(_tokens(spark, data_dir))
+
+
+def approx_distinct_words_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.approx import approx_distinct_words_by_category as run
+
+    return run(_tokens(spark, data_dir))

@@ -117,21 +117,21 @@ def approx_rating_quantiles(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL statements of the results
 
-_PAIRS = f"WITH {_q.VALID}, {_q.GENRE_LABELS}, pairs AS (SELECT v.*, l.genre FROM valid v JOIN labels l ON v.movie_id = l.movie_id) "
+_PAIRS = f"WITH {_q.VALID}, {_q.GENRE_LABELS}, pairs AS (SELECT v.*, l.genre FROM valid v JOIN labels l ON v.movie_id = l.movie_id)"
 
-GENRE_RATING_STATS_SQL = _PAIRS + "SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre"
+GENRE_RATING_STATS_SQL = _PAIRS + " SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre"
 
 TOP_GENRES_SQL = (
-    _PAIRS + "SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre "
+    _PAIRS + " SELECT genre, avg(rating) AS avg_rating, count(*) AS n_ratings FROM pairs GROUP BY genre "
     "ORDER BY avg_rating DESC, genre LIMIT 10"
 )
 
 RATING_SHARE_BY_GENRE_SQL = (
-    _PAIRS + "SELECT genre, count(*) AS n_ratings, count(*) / sum(count(*)) OVER () AS share FROM pairs GROUP BY genre"
+    _PAIRS + " SELECT genre, count(*) AS n_ratings, count(*) / sum(count(*)) OVER () AS share FROM pairs GROUP BY genre"
 )
 
 GENRE_YEARLY_TREND_SQL = (
-    _PAIRS + f"SELECT genre, {_q.utc_year('ts')} AS year, avg(rating) AS avg_rating, count(*) AS n_ratings "
+    _PAIRS + f" SELECT genre, {_q.utc_year('ts')} AS year, avg(rating) AS avg_rating, count(*) AS n_ratings "
     "FROM pairs WHERE ts IS NOT NULL GROUP BY 1, 2"
 )
 
@@ -147,6 +147,9 @@ TOP_MOVIES_PER_GENRE_SQL = (
 )
 
 APPROX_RATING_QUANTILES_SQL = (
-    _PAIRS + "SELECT genre, quantile_disc(rating, 0.5) AS p50, quantile_disc(rating, 0.9) AS p90, "
-    "count(*) AS n_ratings FROM pairs GROUP BY genre"
+    _PAIRS + ", per_value AS (SELECT genre, rating, count(*) AS c FROM pairs GROUP BY genre, rating), "
+    "cum AS (SELECT genre, rating, sum(c) OVER (PARTITION BY genre ORDER BY rating ROWS UNBOUNDED PRECEDING) AS cc, "
+    "sum(c) OVER (PARTITION BY genre) AS n FROM per_value) "
+    "SELECT genre, min(rating) FILTER (WHERE cc >= ceil(0.5 * n)) AS p50, "
+    "min(rating) FILTER (WHERE cc >= ceil(0.9 * n)) AS p90, CAST(max(n) AS BIGINT) AS n_ratings FROM cum GROUP BY genre"
 )
