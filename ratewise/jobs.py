@@ -443,3 +443,37 @@ def approx_distinct_words_by_category(spark: SparkSession, data_dir: str) -> Dat
     from ratewise.plans.approx import approx_distinct_words_by_category as run
 
     return run(_tokens(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.models import rating_prediction as run
+
+    ensure_checkpoint_dir(spark)
+    return run(*_t(spark, data_dir, "movie_ratings"), model_dir=output_path(spark, "models", "rating_prediction"))
+
+
+def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.models import sentiment_classifier as run
+
+    revs, stops = _t(spark, data_dir, "hotel_reviews", "stop_terms")
+    return run(revs, stops, model_dir=output_path(spark, "models", "sentiment_classifier"))
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.models import user_taste_clusters as run
+
+    return run(
+        *_t(spark, data_dir, "movie_ratings", "films", "viewers"),
+        model_dir=output_path(spark, "models", "user_taste_clusters"),
+    )
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.models import review_topics as run
+
+    ensure_checkpoint_dir(spark)
+    revs, stops = _t(spark, data_dir, "hotel_reviews", "stop_terms")
+    return run(revs, stops, model_dir=output_path(spark, "models", "review_topics"))
