@@ -128,24 +128,22 @@ def current_user_ratings(ratings: DataFrame) -> DataFrame:
 def unknown_reference_counts(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:
     """Valid ratings, and those whose movie, user or both are missing from the catalogs.
 
-    Left semi-style flags come from left joins against the distinct catalog keys; the catalog
-    key sets are one row per movie or user, so the fact side is never duplicated.
+    Ratings are first counted per (movie, user) pair, so the catalog joins see one row per pair
+    and a hot movie or a heavy rater adds no join load; the catalog key sets are distinct, so
+    the left joins never duplicate a pair.
     """
+    pairs = valid_ratings(ratings).groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     movies = films.select("movie_id").distinct().withColumn("_known_movie", F.lit(True))
     users = viewers.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    flagged = (
-        valid_ratings(ratings)
-        .select("movie_id", "user_id")
-        .join(movies, "movie_id", "left")
-        .join(users, "user_id", "left")
-    )
+    flagged = pairs.join(movies, "movie_id", "left").join(users, "user_id", "left")
     unknown_movie = F.col("_known_movie").isNull()
     unknown_user = F.col("_known_user").isNull()
+    n = F.col("_n")
     return flagged.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_if(unknown_movie).alias("unknown_movie"),
-        F.count_if(unknown_user).alias("unknown_user"),
-        F.count_if(unknown_movie & unknown_user).alias("unknown_both"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.coalesce(F.sum(F.when(unknown_movie, n)), F.lit(0)).cast("bigint").alias("unknown_movie"),
+        F.coalesce(F.sum(F.when(unknown_user, n)), F.lit(0)).cast("bigint").alias("unknown_user"),
+        F.coalesce(F.sum(F.when(unknown_movie & unknown_user, n)), F.lit(0)).cast("bigint").alias("unknown_both"),
     )
 
 
