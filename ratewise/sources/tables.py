@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.sources.schemas import SCHEMAS
@@ -25,10 +25,42 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Scan text files as ``(file, line)`` rows, one per line, CRLF or LF.
+    """Scan text files as ``(file, line)`` rows, one per ``\\n``-terminated line.
 
-    Line numbers are not assigned here: a file may span many splits, and numbering would need
-    one task per file.  Feeds that carry line numbers are read with ``load_table`` instead.
+    A trailing carriage return stays on the line (the parsers drop it), and a lone carriage
+    return inside a line is not a line break.
     """
-    df = spark.read.text(paths)
+    df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(file, line_no, line)`` for text files, with exact 1-based line numbers per file.
+
+    A large file is read as many splits.  Rows of one split arrive in file order inside one task,
+    so each row's position within its split comes from ``monotonically_increasing_id``; each
+    split's first line number is the number of lines in the earlier splits of the same file, a
+    running sum over one small row per split.  No task ever holds a whole file.  The id'd rows
+    are checkpointed so both uses of the ids see the same scan.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    ids = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    ).checkpoint(eager=True)
+    splits = ids.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = ids.join(offsets, ["_path", "_block"])
+    return numbered.select(
+        "file",
+        (F.col("_offset") + F.col("_id") - F.col("_first_id") + F.lit(1)).cast("bigint").alias("line_no"),
+        "line",
+    )
