@@ -8,7 +8,7 @@ bounded, and find words and hashes for a whole block at once instead of text by
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -21,8 +21,10 @@ _BASE = 0x9E3779B97F4A7C15
 #: One random 64-bit value for each byte; the fixed seed makes hashes agree on all workers.
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.int64).astype(_U64)
 #: ASCII white space: blank and the control characters 0x09 to 0x0D.
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII control characters, white space and punctuation.
+IS_MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -79,6 +81,8 @@ class TextBlock:
     first_row: int
     data: np.ndarray
     offsets: np.ndarray
+    #: True for the bytes that separate words.
+    between: np.ndarray = field(default_factory=lambda: IS_SPACE)
 
     @property
     def n_texts(self) -> int:
@@ -97,8 +101,8 @@ class TextBlock:
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of every run of bytes other than white space; no word crosses texts."""
-        inside = ~_IS_SPACE[self.data]
+        """Start and end of every run of bytes other than separators; no word crosses texts."""
+        inside = ~self.between[self.data]
         begins, ends = inside.copy(), inside.copy()
         border = ~inside[:-1] | self.text_starts[1:]
         begins[1:] &= border
@@ -132,7 +136,9 @@ def _sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+def text_blocks(
+    texts: pa.Array, block_bytes: int = BLOCK_BYTES, between: np.ndarray = IS_SPACE
+) -> Iterator[TextBlock]:
     """Cut a string column into blocks of whole texts; a null counts as an empty text.
 
     A text longer than ``block_bytes`` gets a block of its own.
@@ -147,7 +153,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield TextBlock(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield TextBlock(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], between)
         first = last
 
 

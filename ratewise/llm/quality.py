@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.blocks import TextBlock, mix, repeats, text_blocks
+from ratewise.llm.blocks import IS_SPACE, TextBlock, mix, repeats, text_blocks
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
@@ -34,8 +34,6 @@ VERDICT = (
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(b" \t\n\v\f\r")] = True
 
 
 def _gram_buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +118,7 @@ def _judge_block(block: TextBlock, ratios: np.ndarray, min_score: float) -> list
     failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
     return [
         n_words,
-        block.sums(characters & ~_IS_SPACE[block.data]),
+        block.sums(characters & ~IS_SPACE[block.data]),
         block.sums(_IS_SYMBOL[block.data]),
         _repeated_lines(block),
         n_repeat,

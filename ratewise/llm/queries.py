@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import quality, simhash
+from ratewise.llm import bpe, quality, simhash, tiling
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
@@ -39,3 +42,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-pair tokens of every document, and digests of the ids and of the text decoded from them."""
+    vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    texts = ids.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds most of a benchmark item, with the item and the share found."""
+    docs = _table(spark, data_dir, "documents")
+    found = [
+        docs.select("doc_id", F.explode(tiling.leaked_items(F.col("text"), items)).alias("leak"))
+        for items in tiling.item_groups(_table(spark, data_dir, "benchmark"))
+    ]
+    none = docs.select("doc_id", F.explode(F.array().cast(tiling.LEAKS.format("bigint"))).alias("leak")).where("false")
+    return reduce(DataFrame.union, found, none).select("doc_id", "leak.*")
