@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, quality, simhash, tiling
+from ratewise.llm import bpe, quality, simhash, substrings, tiling
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
@@ -66,3 +66,10 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     none = docs.select("doc_id", F.explode(F.array().cast(tiling.LEAKS.format("bigint"))).alias("leak")).where("false")
     return reduce(DataFrame.union, found, none).select("doc_id", "leak.*")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document long repeated strings take up, and a digest of what is left."""
+    found = substrings.with_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = found.select("doc_id", substrings.cut_spans(F.col("text"), F.col("spans")).alias("cut"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
