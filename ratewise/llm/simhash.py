@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -73,11 +73,12 @@ def near_duplicates(
     max_bits: int = MAX_BITS,
     n_blocks: int = N_BLOCKS,
 ) -> DataFrame:
-    """``doc_id, text_key, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, text_key, fingerprint, component, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that can be reached over links of at most ``max_bits``
     differing bits (null where no row of the component has an id).  ``text_key`` is a hash of the
-    text, which tells rows with the same or no id apart.  More ``n_blocks`` make candidate groups
+    text, which tells rows with the same or no id apart, and ``component`` one of the component's
+    fingerprints.  More ``n_blocks`` make candidate groups
     smaller and their number larger; results stay the same.
     """
     prints = stored(
@@ -89,16 +90,30 @@ def near_duplicates(
     )
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(_links(firsts.select("fingerprint"), max_bits, n_blocks))
-    linked = stored(groups.join(firsts.withColumnRenamed("fingerprint", "node"), "node"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    reached = linked.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    # A component of one fingerprint has no link and keeps that fingerprint's own first id.
-    ids = stored(
-        firsts.join(reached, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-        )
+    linked = groups.withColumnRenamed("node", "fingerprint")
+    # A fingerprint without links is a component of its own.
+    members = stored(
+        firsts.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    return prints.join(ids, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    ids = stored(members.drop("first_id").join(smallest, "component"))
+    return prints.join(ids, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options: int) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each component, the one with the smallest id.
+
+    Rows without an id stay only where none of the component has one.  Among rows with the same id the
+    one with the smallest hash of text, then of the other columns, stays.
+    """
+    found = near_duplicates(docs, text, doc_id, **options)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    chosen = stored(found.groupBy("component").agg(F.min(rank).alias("first")).select("first.doc_id", "first.text_key"))
+    plain = [F.col(f"_row.`{name}`") for name, kind in docs.dtypes if name != text and "map" not in kind]
+    rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_key"))
+    rows = rows.join(chosen, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left_semi")
+    same = Window.partitionBy("_id", "_key").orderBy(F.xxhash64(*plain))
+    return rows.withColumn("_place", F.row_number().over(same)).where("_place = 1").select("_row.*")
 
 
 def _links(prints: DataFrame, max_bits: int, n_blocks: int) -> DataFrame:

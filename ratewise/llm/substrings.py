@@ -99,6 +99,17 @@ def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans") -> Dat
     return keyed.join(found, same, "left").select("_row.*", F.col("_spans").alias(spans))
 
 
+def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with repeated spans cut out of the text column; all rows and other columns stay.
+
+    Characters of which a span covers only some bytes stay too.  A null text stays null.
+    """
+    rows = with_spans(docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text")))
+    left = cut_spans(F.col("text"), F.col("spans"), whole_characters=True)["kept"].cast("string")
+    columns = [F.col("left").alias(name) if name == text else F.col(f"row.`{name}`") for name in docs.columns]
+    return rows.select("row", F.when(F.col("text").isNotNull(), left).alias("left")).select(*columns)
+
+
 def cut_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """A struct of type ``CUT``: what is left of a text without the spans, as UTF-8 bytes.
 

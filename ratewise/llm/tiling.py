@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.blocks import IS_MARK, TextBlock, mix, text_blocks
+from ratewise.llm.shared import stored
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.8
@@ -100,6 +101,16 @@ def leaked_items(
     return search.asNondeterministic()(text)
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` into which none of the test items (``item_id``, ``text``) leaked."""
+    for number, group in enumerate(item_groups(items.withColumn("item_id", F.xxhash64("item_id")))):
+        # Workers hold one group of items at a time.
+        docs = stored(docs) if number else docs
+        rows = docs.select(F.struct("*").alias("row"), F.size(leaked_items(F.col(text), group)).alias("leaks"))
+        docs = rows.where("leaks = 0").select("row.*")
+    return docs
+
+
 def _item_type(id_type: str) -> pa.DataType:
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
     return pa.struct([("item_id", kinds[id_type]), ("n_words", pa.int32()), ("n_covered", pa.int32()), ("coverage", pa.float64())])
