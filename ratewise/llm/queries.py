@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, quality, simhash, substrings, tiling
+from ratewise.llm import bpe, language, licenses, quality, sharding, simhash, substrings, tiling, toxicity
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
@@ -73,3 +73,54 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substrings.with_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
     cut = found.select("doc_id", substrings.cut_spans(F.col("text"), F.col("spans")).alias("cut"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def _fold(n: int) -> Column:
+    """A document's fold out of ``n``, by the CRC-32 of its id as text; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from labelled documents outside the held-out fold 0 of 5."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where("toxic is not null and doc_id is not null")
+    known = labels.where(_fold(5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.learn_toxicity(docs.join(_sample(known), "doc_id"))
+    scores = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from documents outside the held-out fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    dictionaries = language.learn_dictionaries(docs.where(_fold(3) != 1))
+    found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language.language(F.col("text"), dictionaries).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.accepted")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences under which documents say they stand."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+#: Shards in which the documents lie so far, and those they are moved to.
+OLD_SHARDS, NEW_SHARDS = 32, 40
+#: Bytes that each document takes besides its text.
+ROW_BYTES = 16
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the documents from 32 shards, dealt by id, over 40 of near equal size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("old_shard"),
+        F.xxhash64(F.lit("block"), "doc_id", "text").alias("spread"),
+    )
+    found = sharding.reshard(docs, "size", "old_shard", OLD_SHARDS, NEW_SHARDS, F.col("spread"))
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard", "rewritten",
+    )
