@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, language, licenses, quality, sharding, simhash, substrings, tiling, toxicity
+from ratewise.llm import bpe, language, licenses, ngrams, quality, sharding, simhash, substrings, tiling, toxicity
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
@@ -124,3 +124,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard", "rewritten",
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under n-grams of the documents outside the held-out fold 2 of 7."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", (_fold(7) == 2).alias("held_out"), "text")
+    model = ngrams.learn_ngrams(docs.where("not held_out"))
+    found = ngrams.score_texts(docs, model)
+    return found.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
