@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import bpe, quality, queries, simhash, substrings, tiling
-from ratewise.llm.shared import stored
+from ratewise.llm.shared import expect_long_texts, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep; a null or empty text is dropped."""
+    expect_long_texts(spark)
     ratios = queries.trusted_log_ratios(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     judged = docs.select(F.struct("*").alias("row"), quality.quality_verdict(F.col("text"), ratios).alias("verdict"))
     return judged.where("verdict.kept").select("row.*")
@@ -30,22 +31,26 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by SimHashes that differ in at most three bits."""
+    expect_long_texts(spark)
     return simhash.one_of_each_group(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the strings of 400 bytes or more that are found more than once."""
+    expect_long_texts(spark)
     cut = substrings.without_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't hold most of a benchmark item."""
+    expect_long_texts(spark)
     return tiling.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, the text's token ids and the text decoded from them."""
+    expect_long_texts(spark)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
     return ids.withColumn("text", bpe.decode(F.col("ids"), vocabulary))

@@ -29,11 +29,12 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose tokens a worker remembers, and pairs of tokens that it knows to fit or not.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 500_000
 
 #: Texts are encoded in blocks of about so many bytes.
-WORK_BYTES = 1 << 22
+WORK_BYTES = 1 << 20
 
 _NEVER = 1 << 62
 
@@ -137,7 +138,7 @@ class Encoder:
         return path[::-1]
 
     def _fit(self, left: int, right: int) -> bool:
-        if len(self._compatible) > 4 * REMEMBERED_WORDS:
+        if len(self._compatible) > REMEMBERED_PAIRS:
             self._compatible.clear()
         fits = self._compatible[left, right] = self._first_merge_across(left, right) is None
         return fits

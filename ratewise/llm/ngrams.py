@@ -32,7 +32,7 @@ FREQUENT_WORDS = 500_000
 #: The share of the pair estimate in a probability.
 PAIR_WEIGHT = 0.2
 #: Distinct n-grams that a worker counts before it passes them on.
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 19
 
 _SEGMENT_BITS = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)

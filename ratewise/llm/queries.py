@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import bpe, language, licenses, ngrams, quality, sharding, simhash, substrings, tiling, toxicity
+from ratewise.llm.shared import expect_long_texts
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    expect_long_texts(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

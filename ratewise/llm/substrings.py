@@ -36,7 +36,7 @@ BUCKET_PASSAGES = 4096
 #: Texts beyond this length are cut up in pieces that overlap by a window.
 PIECE_BYTES = 1 << 23
 #: Buckets are sorted in blocks of about so many bytes.
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 20
 
 _LOW = np.uint64((1 << 24) - 1)
 _TEXT_KEYS = ("key_1", "key_2")
