@@ -24,9 +24,9 @@ TERM_BITS = 20
 FACTORS = 4
 #: Occurrences at the average rate that every term has beforehand.
 PRIOR = 8.0
-#: Log ratios of toxic shares under this are taken as chance.
-MIN_STRENGTH = 0.7
-EPOCHS = 400
+#: So many standard errors of a log ratio are taken off it as chance.
+ERRORS = 1.5
+EPOCHS = 200
 
 
 @dataclass
@@ -90,11 +90,12 @@ def learn_toxicity(sample: DataFrame, text: str = "text", toxic: str = "toxic")
 
 
 def _fit(labels: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> ToxicityModel:
-    share = (labels.sum() + 0.5) / (len(labels) + 1 + 0.0)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
     seen = np.bincount(terms, minlength=1 << TERM_BITS)
     toxic = np.bincount(terms, labels[owners], minlength=1 << TERM_BITS)
-    ratio = np.log((toxic + PRIOR * share) / (seen * share + PRIOR * share))
-    strengths = np.sign(ratio) * np.maximum(np.abs(ratio) - MIN_STRENGTH, 0)
+    expected = (seen + PRIOR) * share
+    ratio = np.log((toxic + PRIOR * share) / expected)
+    strengths = np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS / np.sqrt(expected), 0)
     known = np.flatnonzero(strengths)
     places = np.zeros(1 << TERM_BITS, np.int32)
     places[known] = np.arange(len(known))
