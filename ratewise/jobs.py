@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.operators.relational import arg_max
 from ratewise.plans import demographics, exports, genres, ingest, ratings, reports, reviews
 from ratewise.sinks.text import write_delimited, write_report_lines
 from ratewise.sources.dimensions import latest_films, latest_viewers, normalized_stopwords
 from ratewise.sources.rating_feed import reject_counts
-from ratewise.sources.tables import load_table
+from ratewise.sources.tables import load_table, stream_source
 from ratewise.workspace import ensure_checkpoint_dir, input_scope, output_path
 
 
@@ -22,6 +23,19 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, n) for n in names]
 
 
+def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job over ``data_dir`` puts its output."""
+    return output_path(spark, input_scope(spark, data_dir), *parts)
+
+
+def _ranking(spark: SparkSession, data_dir: str, name: str, result: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:
+    """Store a ranking once as a typed table and write its text from that; ``order``: column, descending."""
+    stored = ingest.write_table(result, _out(spark, data_dir, "tables", name))
+    columns = [stored[c].desc() if down else stored[c].asc() for c, down in order]
+    write_delimited(stored, _out(spark, data_dir, "rankings", name), sep="\t", order=columns)
+    return stored
+
+
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     revs, stops = _t(spark, data_dir, "hotel_reviews", "stop_terms")
     return reviews.review_tokens(revs, stops)
@@ -34,8 +48,8 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = _t(spark, data_dir, "rating_lines")
     return ingest.ingest_rating_feed(
         lines,
-        output_path(spark, "tables", input_scope(data_dir), "ratings_typed"),
-        output_path(spark, "quarantine", input_scope(data_dir), "rating_lines"),
+        _out(spark, data_dir, "tables", "ratings_typed"),
+        _out(spark, data_dir, "quarantine", "rating_lines"),
     )
 
 
@@ -46,33 +60,33 @@ def rating_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_rating_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     history, lines = _t(spark, data_dir, "movie_ratings", "rating_lines")
-    return ingest.append_rating_batch(history, lines, output_path(spark, "tables", input_scope(data_dir), "rating_feed_batches"))
+    return ingest.append_rating_batch(history, lines, _out(spark, data_dir, "tables", "rating_feed_batches"))
 
 
 def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     (history,) = _t(spark, data_dir, "movie_ratings")
     return ingest.write_quarantine(
-        history, output_path(spark, "tables", "ratings_clean"), output_path(spark, "quarantine", "ratings")
+        history, _out(spark, data_dir, "tables", "ratings_clean"), _out(spark, data_dir, "quarantine", "ratings")
     )
 
 
 def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     (history,) = _t(spark, data_dir, "movie_ratings")
-    return ingest.write_current_ratings(history, output_path(spark, "tables", "current_user_ratings"))
+    return ingest.write_current_ratings(history, _out(spark, data_dir, "tables", "current_user_ratings"))
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = _t(spark, data_dir, "review_lines")
     return ingest.ingest_review_feed(
         lines,
-        output_path(spark, "tables", input_scope(data_dir), "reviews_typed"),
-        output_path(spark, "quarantine", input_scope(data_dir), "review_lines"),
+        _out(spark, data_dir, "tables", "reviews_typed"),
+        _out(spark, data_dir, "quarantine", "review_lines"),
     )
 
 
 def append_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     revs, lines = _t(spark, data_dir, "hotel_reviews", "review_lines")
-    return ingest.append_review_batch(revs, lines, output_path(spark, "tables", input_scope(data_dir), "review_feed_batches"))
+    return ingest.append_review_batch(revs, lines, _out(spark, data_dir, "tables", "review_feed_batches"))
 
 
 def load_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +96,12 @@ def load_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_films(spark: SparkSession, data_dir: str) -> DataFrame:
     (films,) = _t(spark, data_dir, "films")
-    return ingest.write_table(latest_films(films), output_path(spark, "tables", "movies"))
+    return ingest.write_table(latest_films(films), _out(spark, data_dir, "tables", "movies"))
 
 
 def load_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     (viewers,) = _t(spark, data_dir, "viewers")
-    return ingest.write_table(latest_viewers(viewers), output_path(spark, "tables", "users"))
+    return ingest.write_table(latest_viewers(viewers), _out(spark, data_dir, "tables", "users"))
 
 
 def distinct_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +132,10 @@ def best_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ratings.top_movies(*_t(spark, data_dir, "movie_ratings", "films"))
-    write_delimited(result, output_path(spark, "rankings", "top_movies"), sep="\t",
-                    order=[result["avg_rating"].desc(), result["movie_id"].asc()])
-    return result
+    ranking = _ranking(spark, data_dir, "top_movies", result, [("avg_rating", True), ("movie_id", False)])
+    best = arg_max(ranking, "avg_rating", ["movie_id"])
+    write_delimited(best, _out(spark, data_dir, "rankings", "top_movies_best"), sep="\t")
+    return ranking
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +144,7 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     result = genres.top_genres(*_t(spark, data_dir, "movie_ratings", "films"))
-    write_delimited(result, output_path(spark, "rankings", "top_genres"), sep="\t",
-                    order=[result["avg_rating"].desc(), result["genre"].asc()])
-    return result
+    return _ranking(spark, data_dir, "top_genres", result, [("avg_rating", True), ("genre", False)])
 
 
 def movie_gender_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +153,7 @@ def movie_gender_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movie_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     result = demographics.top_movie_gender(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
-    write_delimited(result, output_path(spark, "rankings", "top_movie_gender"), sep="\t",
-                    order=[result["avg_rating"].desc(), result["movie_id"].asc(), result["gender"].asc()])
-    return result
+    return _ranking(spark, data_dir, "top_movie_gender", result, [("avg_rating", True), ("movie_id", False), ("gender", False)])
 
 
 def movie_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,23 +162,17 @@ def movie_age_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     result = demographics.top_movie_age(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
-    write_delimited(result, output_path(spark, "rankings", "top_movie_age"), sep="\t",
-                    order=[result["avg_rating"].desc(), result["movie_id"].asc(), result["age_group"].asc()])
-    return result
+    return _ranking(spark, data_dir, "top_movie_age", result, [("avg_rating", True), ("movie_id", False), ("age_group", False)])
 
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     result = demographics.top_occupations(*_t(spark, data_dir, "movie_ratings", "viewers", "professions"))
-    write_delimited(result, output_path(spark, "rankings", "top_occupations"), sep="\t",
-                    order=[result["avg_rating"].desc(), result["occupation_id"].asc()])
-    return result
+    return _ranking(spark, data_dir, "top_occupations", result, [("avg_rating", True), ("occupation_id", False)])
 
 
 def yearly_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ratings.yearly_rating_stats(*_t(spark, data_dir, "movie_ratings"))
-    write_delimited(result, output_path(spark, "rankings", "yearly_rating_stats"), sep="\t",
-                    order=[result["year"].asc()])
-    return result
+    return _ranking(spark, data_dir, "yearly_rating_stats", result, [("year", False)])
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,32 +228,32 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _report(spark: SparkSession, name: str, lines: DataFrame) -> DataFrame:
-    write_report_lines(lines, output_path(spark, "reports", name))
+def _report(spark: SparkSession, data_dir: str, name: str, lines: DataFrame) -> DataFrame:
+    write_report_lines(lines, _out(spark, data_dir, "reports", name))
     return lines
 
 
 def movie_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return _report(spark, "movie_ratings", reports.movie_ratings_report(*_t(spark, data_dir, "movie_ratings", "films")))
+    return _report(spark, data_dir, "movie_ratings", reports.movie_ratings_report(*_t(spark, data_dir, "movie_ratings", "films")))
 
 
 def genre_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return _report(spark, "genre_ratings", reports.genre_ratings_report(*_t(spark, data_dir, "movie_ratings", "films")))
+    return _report(spark, data_dir, "genre_ratings", reports.genre_ratings_report(*_t(spark, data_dir, "movie_ratings", "films")))
 
 
 def gender_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return _report(
-        spark, "gender_ratings", reports.gender_ratings_report(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
+        spark, data_dir, "gender_ratings", reports.gender_ratings_report(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
     )
 
 
 def age_band_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return _report(
-        spark, "age_band_ratings", reports.age_band_ratings_report(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
+        spark, data_dir, "age_band_ratings", reports.age_band_ratings_report(*_t(spark, data_dir, "movie_ratings", "viewers", "films"))
     )
 
 
@@ -256,7 +261,7 @@ def age_band_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.write_table(_tokens(spark, data_dir), output_path(spark, "tables", "review_tokens"))
+    return ingest.write_table(_tokens(spark, data_dir), _out(spark, data_dir, "tables", "review_tokens"))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,27 +348,27 @@ def stopword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_token_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.review_token_export(_tokens(spark, data_dir), output_path(spark, "exports", "review_tokens"))
+    return exports.review_token_export(_tokens(spark, data_dir), _out(spark, data_dir, "exports", "review_tokens"))
 
 
 def review_count_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     (revs,) = _t(spark, data_dir, "hotel_reviews")
-    return exports.review_count_export(_tokens(spark, data_dir), revs, output_path(spark, "exports", "review_counts"))
+    return exports.review_count_export(_tokens(spark, data_dir), revs, _out(spark, data_dir, "exports", "review_counts"))
 
 
 def review_polarity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     (revs,) = _t(spark, data_dir, "hotel_reviews")
-    return exports.review_polarity_export(revs, output_path(spark, "exports", "review_polarity"))
+    return exports.review_polarity_export(revs, _out(spark, data_dir, "exports", "review_polarity"))
 
 
 def sentiment_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.sentiment_words_export(_tokens(spark, data_dir), output_path(spark, "exports", "sentiment_words"))
+    return exports.sentiment_words_export(_tokens(spark, data_dir), _out(spark, data_dir, "exports", "sentiment_words"))
 
 
 def category_keywords_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.category_keywords_export(
-        _tokens(spark, data_dir), output_path(spark, "exports", "category_keywords")
+        _tokens(spark, data_dir), _out(spark, data_dir, "exports", "category_keywords")
     )
 
 
@@ -372,14 +377,14 @@ def category_keywords_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_path(spark, "streams", input_scope(data_dir), name)
+    return _out(spark, data_dir, "streams", name)
 
 
 def streaming_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.streaming.ratings import ingest_rating_stream
 
     return ingest_rating_stream(
-        spark, data_dir, _stream_dir(spark, data_dir, "rating_ingest"), "rating_lines.parquet"
+        spark, stream_source(data_dir, "rating_lines"), _stream_dir(spark, data_dir, "rating_ingest")
     )
 
 
@@ -387,7 +392,7 @@ def streaming_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.streaming.ratings import movie_stats_stream
 
     return movie_stats_stream(
-        spark, data_dir, _stream_dir(spark, data_dir, "movie_stats"), "movie_ratings.parquet"
+        spark, stream_source(data_dir, "movie_ratings"), _stream_dir(spark, data_dir, "movie_stats")
     )
 
 
@@ -395,7 +400,7 @@ def streaming_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFra
     from ratewise.streaming.ratings import daily_counts_stream
 
     return daily_counts_stream(
-        spark, data_dir, _stream_dir(spark, data_dir, "daily_rating_counts"), "movie_ratings.parquet"
+        spark, stream_source(data_dir, "movie_ratings"), _stream_dir(spark, data_dir, "daily_rating_counts")
     )
 
 
@@ -403,7 +408,7 @@ def streaming_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.streaming.ratings import trending_movies_stream
 
     return trending_movies_stream(
-        spark, data_dir, _stream_dir(spark, data_dir, "trending_movies"), file_glob="movie_ratings.parquet"
+        spark, stream_source(data_dir, "movie_ratings"), _stream_dir(spark, data_dir, "trending_movies")
     )
 
 
@@ -412,7 +417,7 @@ def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     (stops,) = _t(spark, data_dir, "stop_terms")
     return word_counts_stream(
-        spark, data_dir, stops, _stream_dir(spark, data_dir, "word_counts"), "hotel_reviews.parquet"
+        spark, stream_source(data_dir, "hotel_reviews"), stops, _stream_dir(spark, data_dir, "word_counts")
     )
 
 
@@ -420,7 +425,7 @@ def streaming_category_sentiment_counts(spark: SparkSession, data_dir: str) -> D
     from ratewise.streaming.reviews import category_sentiment_stream
 
     return category_sentiment_stream(
-        spark, data_dir, _stream_dir(spark, data_dir, "category_sentiment_counts"), "hotel_reviews.parquet"
+        spark, stream_source(data_dir, "hotel_reviews"), _stream_dir(spark, data_dir, "category_sentiment_counts")
     )
 
 
@@ -452,14 +457,14 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.plans.models import rating_prediction as run
 
     ensure_checkpoint_dir(spark)
-    return run(*_t(spark, data_dir, "movie_ratings"), model_dir=output_path(spark, "models", "rating_prediction"))
+    return run(*_t(spark, data_dir, "movie_ratings"), model_dir=_out(spark, data_dir, "models", "rating_prediction"))
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.plans.models import sentiment_classifier as run
 
     revs, stops = _t(spark, data_dir, "hotel_reviews", "stop_terms")
-    return run(revs, stops, model_dir=output_path(spark, "models", "sentiment_classifier"))
+    return run(revs, stops, model_dir=_out(spark, data_dir, "models", "sentiment_classifier"))
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +472,7 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return run(
         *_t(spark, data_dir, "movie_ratings", "films", "viewers"),
-        model_dir=output_path(spark, "models", "user_taste_clusters"),
+        model_dir=_out(spark, data_dir, "models", "user_taste_clusters"),
     )
 
 
@@ -476,4 +481,4 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     revs, stops = _t(spark, data_dir, "hotel_reviews", "stop_terms")
-    return run(revs, stops, model_dir=output_path(spark, "models", "review_topics"))
+    return run(revs, stops, model_dir=_out(spark, data_dir, "models", "review_topics"))

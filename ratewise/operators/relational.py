@@ -102,19 +102,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     probe = df.limit(max_rows + 1).count()
     return F.broadcast(df) if probe <= max_rows else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy input over the cluster's cores when its scan is too coarse.
-
-    A large input already has many scan partitions and is returned unchanged; a small file read
-    as one split (one Parquet row group) would otherwise be parsed by a single task.  The check
-    is made at planning time from the partition count, without running the query.  Streams are
-    left alone: their micro-batches are planned per batch.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

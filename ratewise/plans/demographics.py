@@ -18,7 +18,6 @@ from ratewise.operators.genres import movie_genres
 from ratewise.operators.relational import (
     rating_sums,
     rollup_sums,
-    spread,
     sums_to_stats,
     top_k,
     valid_ratings,
@@ -29,8 +28,8 @@ from ratewise.plans import sql_fragments as _q
 
 
 def movie_user_totals(ratings: DataFrame, exact: bool = False) -> DataFrame:
-    """Totals per (movie, user): many groups, so a coarse scan is spread over the cores first."""
-    return rating_sums(spread(valid_ratings(ratings)), "movie_id", "user_id", exact=exact)
+    """Totals per (movie, user), added up within each task before the shuffle."""
+    return rating_sums(valid_ratings(ratings), "movie_id", "user_id", exact=exact)
 
 
 def rated_by_attribute(

@@ -1,17 +1,18 @@
 """Text exports of the review analyses, as semicolon-separated part files with no header.
 
-Each export writes its outputs and returns the lines as written, read back from the files, so
-what a caller sees is exactly what landed on storage.
+Each export stores its rows once as a typed table beside the text, and both the text and the returned
+lines come from there: a field with a line break or a separator stays one row for the caller.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.numbering import number_rows
+from ratewise.plans.ingest import write_table
 from ratewise.plans.reviews import (
     aspect_counts,
     category_counts,
@@ -25,14 +26,20 @@ from ratewise.plans.reviews import (
 from ratewise.sinks.text import delimited_line, write_delimited
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value").alias("line"))
+def _export(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``rows`` as text to ``out_dir`` and return the typed table that the text was made from."""
+    typed = write_table(rows, f"{out_dir}_rows")
+    write_delimited(typed, out_dir)
+    return typed
+
+
+def _lines(typed: DataFrame) -> DataFrame:
+    return typed.select(delimited_line(typed).alias("line"))
 
 
 def review_token_export(tokens: DataFrame, out_dir: str) -> DataFrame:
     """Every token row as ``id;word;aspect;category;sentiment``; returns the written lines."""
-    write_delimited(tokens.select("id", "word", "aspect", "category", "sentiment"), out_dir)
-    return _read_lines(tokens.sparkSession, out_dir)
+    return _lines(_export(tokens.select("id", "word", "aspect", "category", "sentiment"), out_dir))
 
 
 def _ranked_output(name: str, df: DataFrame, key: str, count: str) -> DataFrame:
@@ -58,42 +65,23 @@ def review_count_export(tokens: DataFrame, reviews: DataFrame, out_dir: str, k:
 
 def review_polarity_export(reviews: DataFrame, out_dir: str) -> DataFrame:
     """``top_negative`` and ``top_positive``: at most one ``category;count`` line each."""
-    spark = reviews.sparkSession
     parts = []
     for name, df in (("top_negative", most_negative(reviews)), ("top_positive", most_positive(reviews))):
-        target = os.path.join(out_dir, name)
-        write_delimited(df, target)
-        parts.append(_read_lines(spark, target).select(F.lit(name).alias("output"), "line"))
+        parts.append(_lines(_export(df, os.path.join(out_dir, name))).select(F.lit(name).alias("output"), "line"))
     return parts[0].unionByName(parts[1])
 
 
 def sentiment_words_export(tokens: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     """``positive`` and ``negative``: ``category;word;freq`` lines, at most k per category."""
-    spark = tokens.sparkSession
     parts = []
     for name, df in (
         ("positive", top_positive_words(tokens, "category", k)),
         ("negative", top_negative_words(tokens, "category", k)),
     ):
-        target = os.path.join(out_dir, name)
-        write_delimited(df, target)
-        parts.append(_read_lines(spark, target).select(F.lit(name).alias("output"), "line"))
+        parts.append(_lines(_export(df, os.path.join(out_dir, name))).select(F.lit(name).alias("output"), "line"))
     return parts[0].unionByName(parts[1])
 
 
 def category_keywords_export(tokens: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
-    """``category;word;tf;df;score`` lines; returns the parsed fields of the written lines.
-
-    A double cast to text is its shortest round-tripping decimal form, so the score reads back
-    as the same double.
-    """
-    write_delimited(group_keywords(tokens, "category", k), out_dir)
-    fields = F.split(F.col("line"), ";")
-    back = _read_lines(tokens.sparkSession, out_dir)
-    return back.select(
-        F.get(fields, 0).alias("category"),
-        F.get(fields, 1).alias("word"),
-        F.get(fields, 2).cast("bigint").alias("tf"),
-        F.get(fields, 3).cast("bigint").alias("df"),
-        F.get(fields, 4).cast("double").alias("score"),
-    )
+    """``category;word;tf;df;score`` lines; returns the fields of the written lines."""
+    return _export(group_keywords(tokens, "category", k), out_dir).select("category", "word", "tf", "df", "score")

@@ -1,11 +1,8 @@
-"""Ingest jobs: parse feeds, quarantine what fails, and merge batches idempotently.
-
-Idempotence comes from the storage layout, not from bookkeeping on the driver: the appended
-rows of each feed file live in their own ``src_file=<file>`` partition, written with dynamic
-partition overwrite.  A rerun, or a restart after a failed attempt, rewrites exactly the
-partitions of the files in the batch with the same rows, so a feed line is never loaded twice,
-and the stored ``(src_file, line_no)`` pairs record which lines are loaded.  Spark commits a
-write only when the whole job succeeds, so a stop mid-write leaves the previous state.
+"""Ingest jobs: parse feeds, quarantine what fails, and append batches without loss or repeats.
+
+A full ingest replaces its tables as a whole, so rows of withdrawn files go.  An append adds the feed
+lines, known by file and line number, that the stored table lacks: a file may arrive in several batches,
+and a batch may be run again after a stop.  Spark commits a write only when the whole job succeeds.
 """
 
 from __future__ import annotations
@@ -21,13 +18,14 @@ HISTORY_COLUMNS = ["user_id", "movie_id", "rating", "ts", "src_file"]
 REVIEW_COLUMNS = ["id", "review", "aspect", "category", "sentiment"]
 
 
-def _write_partitioned_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
-        .parquet(path)
-    )
+def _append_new_lines(parsed: DataFrame, path: str) -> DataFrame:
+    """Add the rows of ``parsed`` whose feed line is not stored yet, and return the whole table."""
+    reader = parsed.sparkSession.read.schema(parsed.schema)
+    parsed.limit(0).write.mode("ignore").parquet(path)
+    known = reader.parquet(path).select("src_file", "line_no")
+    fresh = parsed.dropDuplicates(["src_file", "line_no"]).join(known, ["src_file", "line_no"], "left_anti")
+    fresh.select(*parsed.columns).write.mode("append").parquet(path)
+    return reader.parquet(path)
 
 
 def ingest_rating_feed(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -37,40 +35,35 @@ def ingest_rating_feed(lines: DataFrame, table_dir: str, quarantine_dir: str) ->
     cached block is recomputed from the feed.
     """
     classified = classify_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    _write_partitioned_by_file(typed_ratings(classified).withColumn("src_file", F.col("file")), table_dir)
+    typed = write_table(typed_ratings(classified), table_dir)
     rejects = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    _write_partitioned_by_file(rejects.withColumn("src_file", F.col("file")), quarantine_dir)
+    write_table(rejects, quarantine_dir)
     classified.unpersist()
-    spark = lines.sparkSession
-    return spark.read.parquet(table_dir).select(
-        "file", "line_no", "user_id", "movie_id", "rating", "ts"
-    )
+    return typed.select("file", "line_no", "user_id", "movie_id", "rating", "ts")
 
 
 def append_rating_batch(history: DataFrame, lines: DataFrame, feed_dir: str) -> DataFrame:
     """The rating table: the stored history plus each kept feed line exactly once.
 
-    The feed's kept lines land in ``feed_dir`` partitioned by feed file; the history is read as
+    The feed's kept lines are added to ``feed_dir``; the history is read as
     stored, dirty rows and repeats included.
     """
     parsed = parse_rating_lines(lines).withColumn("src_file", F.col("file")).drop("file")
-    _write_partitioned_by_file(parsed, feed_dir)
-    loaded = lines.sparkSession.read.parquet(feed_dir).select(*HISTORY_COLUMNS)
+    loaded = _append_new_lines(parsed, feed_dir).select(*HISTORY_COLUMNS)
     return history.select(*HISTORY_COLUMNS).unionByName(loaded)
 
 
 def ingest_review_feed(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Write parsed review rows and the dropped lines; return the parsed table."""
-    _write_partitioned_by_file(parse_review_lines(lines).withColumn("src_file", F.col("file")), table_dir)
-    _write_partitioned_by_file(rejected_review_lines(lines).withColumn("src_file", F.col("file")), quarantine_dir)
-    return lines.sparkSession.read.parquet(table_dir).select("file", "line_no", *REVIEW_COLUMNS)
+    typed = write_table(parse_review_lines(lines), table_dir)
+    write_table(rejected_review_lines(lines), quarantine_dir)
+    return typed.select("file", "line_no", *REVIEW_COLUMNS)
 
 
 def append_review_batch(reviews: DataFrame, lines: DataFrame, feed_dir: str) -> DataFrame:
     """The review table: stored reviews plus each kept feed line exactly once."""
     parsed = parse_review_lines(lines).withColumn("src_file", F.col("file")).drop("file")
-    _write_partitioned_by_file(parsed, feed_dir)
-    loaded = lines.sparkSession.read.parquet(feed_dir).select(*REVIEW_COLUMNS)
+    loaded = _append_new_lines(parsed, feed_dir).select(*REVIEW_COLUMNS)
     return reviews.select(*REVIEW_COLUMNS).unionByName(loaded)
 
 
@@ -85,8 +78,8 @@ def write_quarantine(ratings: DataFrame, clean_dir: str, quarantine_dir: str) ->
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a result table and return it as read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_current_ratings(ratings: DataFrame, table_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import utc_day, utc_month_start, utc_year
-from ratewise.operators.relational import arg_max, rating_stats, spread, top_k, valid_ratings
+from ratewise.operators.relational import arg_max, rating_stats, top_k, valid_ratings
 from ratewise.sources.dimensions import latest_films
 from ratewise.plans import sql_fragments as _q
 
@@ -115,14 +115,12 @@ def distinct_rating_rows(ratings: DataFrame) -> DataFrame:
 def current_user_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie: greatest ts, then greatest rating on a tie.
 
-    ``max_by`` over a ``(ts, rating)`` struct is a plain hash aggregate with map-side combine, so
-    a heavy rater's many repeats are reduced before the shuffle.
+    Both steps keep numbers only, so they are hash aggregates that combine within each task first.
     """
-    clean = spread(valid_ratings(ratings).where(F.col("ts").isNotNull()))
-    latest = clean.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "rating")).alias("_latest")
-    )
-    return latest.select("user_id", "movie_id", "_latest.rating", "_latest.ts")
+    clean = valid_ratings(ratings).where(F.col("ts").isNotNull())
+    best = clean.groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
+    latest = best.groupBy("user_id", "movie_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
+    return latest.select("user_id", "movie_id", "rating", "ts")
 
 
 def unknown_reference_counts(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:

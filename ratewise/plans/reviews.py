@@ -17,7 +17,6 @@ from ratewise.operators.relational import (
     arg_max,
     broadcast_if_small,
     count_by,
-    spread,
     top_k,
     top_k_per_group,
 )
@@ -39,7 +38,7 @@ def review_records(reviews: DataFrame) -> DataFrame:
 
 def raw_tokens(reviews: DataFrame) -> DataFrame:
     """Every token occurrence before stop-word removal, with the record's labels."""
-    records = spread(review_records(reviews).where(F.col("review").isNotNull()))
+    records = review_records(reviews).where(F.col("review").isNotNull())
     return records.select(
         "id",
         F.explode(review_token_array(F.col("review"))).alias("word"),
@@ -151,7 +150,7 @@ def review_length_stats(reviews: DataFrame, stop_terms: DataFrame) -> DataFrame:
     records = review_records(reviews).withColumn("_rec", F.monotonically_increasing_id())
     stops = broadcast_if_small(normalized_stopwords(stop_terms).withColumnRenamed("stopword", "word"))
     words = (
-        spread(records.where(F.col("review").isNotNull()))
+        records.where(F.col("review").isNotNull())
         .select("_rec", F.explode(review_token_array(F.col("review"))).alias("word"))
         .where(is_token("word"))
     )

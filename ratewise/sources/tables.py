@@ -24,6 +24,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """The place of a table's files for a stream, be the table one file or a folder of parts.
+
+    Written as a pattern, since a stream takes a plain path for a folder.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scan text files as ``(file, line)`` rows, one per ``\\n``-terminated line.
 

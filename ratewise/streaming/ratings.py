@@ -20,22 +20,20 @@ from ratewise.sources.schemas import SCHEMAS
 from ratewise.streaming.upsert import batch_writer, current_rows, run_until_caught_up
 
 
-def read_stream(
-    spark: SparkSession, source: str, table: str, file_glob: str | None = None, files_per_batch: int = 1
-) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving Parquet files of ``table`` in the folder ``source``, with the declared schema.
 
-    ``file_glob`` restricts the folder to matching file names, for folders shared by tables.
+    A run takes all files that have arrived in one batch, unless ``files_per_batch`` bounds it.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def ingest_rating_stream(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None) -> DataFrame:
+def ingest_rating_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Parse arriving feed files; kept lines and rejected lines go to two exactly-once file sinks."""
-    lines = read_stream(spark, source, "rating_lines", file_glob)
+    lines = read_stream(spark, source, "rating_lines")
     typed, rejected = os.path.join(out_dir, "typed"), os.path.join(out_dir, "quarantine")
     for frame, path, name in (
         (parse_rating_lines(lines), typed, "typed"),
@@ -55,18 +53,18 @@ def _keyed_stream(frame: DataFrame, out_dir: str) -> None:
     run_until_caught_up(writer, os.path.join(out_dir, "_checkpoint"))
 
 
-def movie_stats_stream(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None) -> DataFrame:
+def movie_stats_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Running mean and count per movie, maintained as an upsert table keyed by movie."""
-    stats = valid_ratings(read_stream(spark, source, "movie_ratings", file_glob)).groupBy("movie_id").agg(
+    stats = valid_ratings(read_stream(spark, source, "movie_ratings")).groupBy("movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")
     )
     _keyed_stream(stats, out_dir)
     return current_rows(spark, os.path.join(out_dir, "changes"), ["movie_id"], ["avg_rating", "n_ratings"])
 
 
-def daily_counts_stream(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None) -> DataFrame:
+def daily_counts_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Ratings per UTC day of event time; late rows update their own day."""
-    timed = valid_ratings(read_stream(spark, source, "movie_ratings", file_glob)).where(F.col("ts").isNotNull())
+    timed = valid_ratings(read_stream(spark, source, "movie_ratings")).where(F.col("ts").isNotNull())
     daily = timed.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
@@ -75,7 +73,7 @@ def daily_counts_stream(spark: SparkSession, source: str, out_dir: str, file_glo
 
 
 def trending_movies_stream(
-    spark: SparkSession, source: str, out_dir: str, k: int = 10, file_glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str, k: int = 10
 ) -> DataFrame:
     """Top k movies by rating count in every seven-day window starting at each UTC midnight.
 
@@ -83,7 +81,7 @@ def trending_movies_stream(
     UTC midnights, whatever the session time zone.  The top k per window is taken when the table
     is read, with a per-group limit that Spark applies before the shuffle.
     """
-    timed = valid_ratings(read_stream(spark, source, "movie_ratings", file_glob)).where(F.col("ts").isNotNull())
+    timed = valid_ratings(read_stream(spark, source, "movie_ratings")).where(F.col("ts").isNotNull())
     windowed = timed.groupBy(
         F.window(F.timestamp_seconds("ts"), "7 days", "1 day").alias("w"), "movie_id"
     ).agg(F.count(F.lit(1)).alias("n_ratings"))

@@ -21,21 +21,21 @@ from ratewise.streaming.upsert import current_rows
 
 
 def word_counts_stream(
-    spark: SparkSession, source: str, stop_terms: DataFrame, out_dir: str, file_glob: str | None = None
+    spark: SparkSession, source: str, stop_terms: DataFrame, out_dir: str
 ) -> DataFrame:
     """Running count of every non-stop-word token."""
     stops = broadcast_if_small(normalized_stopwords(stop_terms).withColumnRenamed("stopword", "word"))
-    tokens = raw_tokens(read_stream(spark, source, "hotel_reviews", file_glob)).join(stops, "word", "left_anti")
+    tokens = raw_tokens(read_stream(spark, source, "hotel_reviews")).join(stops, "word", "left_anti")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     _keyed_stream(counts, out_dir)
     return current_rows(spark, os.path.join(out_dir, "changes"), ["word"], ["freq"])
 
 
 def category_sentiment_stream(
-    spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str
 ) -> DataFrame:
     """Running count of review records per (category, lower-cased sentiment)."""
-    records = review_records(read_stream(spark, source, "hotel_reviews", file_glob))
+    records = review_records(read_stream(spark, source, "hotel_reviews"))
     counts = records.groupBy("category", lower_label(F.col("sentiment")).alias("sentiment")).agg(
         F.count(F.lit(1)).alias("n_records")
     )

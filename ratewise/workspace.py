@@ -37,11 +37,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), PACKAGE_FOLDER, *parts)
 
 
-def input_scope(data_dir: str) -> str:
-    """A short, stable folder name for one input location.
+def input_scope(spark: SparkSession, data_dir: str) -> str:
+    """A short, stable folder name for one input location, wherever the job is started.
 
-    Stateful outputs (streaming checkpoints, idempotently appended batches) belong to the input
-    they were built from; scoping them keeps two inputs from ever sharing state.
+    Outputs belong to the input they were built from, so two inputs never share or overwrite any.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return f"input-{digest}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    location = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"input-{hashlib.sha1(location.encode('utf-8')).hexdigest()[:12]}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ratewise import jobs
+from ratewise.plans import ratings
+from ratewise.sources.tables import load_table
 
 PLAN_CHECKED = [
     "top_movies",
@@ -38,4 +40,5 @@ def test_rating_filters_reach_the_scan(spark, small_dir):
 
 
 def test_top_k_is_a_bounded_heap(spark, small_dir):
-    assert "TakeOrderedAndProject" in _plan(jobs.top_movies(spark, small_dir))
+    tables = (load_table(spark, small_dir, name) for name in ("movie_ratings", "films"))
+    assert "TakeOrderedAndProject" in _plan(ratings.top_movies(*tables))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from ratewise import jobs
 from ratewise.plans import ratings as batch
 from ratewise.sources.schemas import SCHEMAS
 from ratewise.streaming.ratings import daily_counts_stream, movie_stats_stream, trending_movies_stream
@@ -83,3 +84,11 @@ def test_trending_windows_are_seven_utc_days(spark, tmp_path):
     got = trending_movies_stream(spark, os.path.join(landing, "*"), str(tmp_path / "out"), k=1)
     rows = {(r.window_start, r.movie_id, r.n_ratings) for r in got.collect()}
     assert rows == _brute_force_trending(ROUND_ONE + ROUND_TWO, k=1)
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path):
+    everything = spark.createDataFrame(ROUND_ONE + ROUND_TWO, SCHEMAS["movie_ratings"])
+    everything.repartition(3).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    got = jobs.streaming_movie_stats(spark, str(tmp_path))
+    expected = batch.movie_rating_stats(everything, spark.createDataFrame([], SCHEMAS["films"]))
+    assert rows_of(got.collect()) == rows_of(expected.drop("title").collect())
