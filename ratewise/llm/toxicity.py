@@ -26,7 +26,9 @@ FACTORS = 4
 PRIOR = 8.0
 #: So many standard errors of a log ratio are taken off it as chance.
 ERRORS = 1.5
-EPOCHS = 200
+#: Steps of the fit, and the texts that each step looks at.
+STEPS = 300
+TEXTS_PER_STEP = 2048
 
 
 @dataclass
@@ -108,11 +110,19 @@ def _fit(labels: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> ToxicityM
 
 
 def _descend(model: ToxicityModel, labels: np.ndarray, owners: np.ndarray, place: np.ndarray, x: np.ndarray) -> None:
-    """Minimise the log loss with a small penalty on all parameters, by Adam on the whole sample."""
-    n, k = len(labels), len(model.weights)
+    """Minimise the log loss with a small penalty on all parameters, by Adam on a part of the sample at a time."""
+    k = len(model.weights)
+    edges = np.append(np.arange(0, len(labels), TEXTS_PER_STEP), len(labels))
+    bounds = np.searchsorted(owners, edges)
+    every = labels, owners, place, x
     values = np.concatenate(([model.bias], model.weights, model.factors.T.ravel()))
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, EPOCHS + 1):
+    for step in range(1, STEPS + 1):
+        part = step % (len(edges) - 1)
+        own = slice(bounds[part], bounds[part + 1])
+        labels = every[0][edges[part] : edges[part + 1]]
+        owners, place, x = every[1][own] - edges[part], every[2][own], every[3][own]
+        n = len(labels)
         weights, factors = values[1 : k + 1], values[k + 1 :].reshape(FACTORS, k)
         total = values[0] + np.bincount(owners, weights[place] * x, n)
         parts = factors[:, place] * x
