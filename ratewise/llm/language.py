@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: Documents of each language that dictionaries are made of, at most.
 SAMPLE_TEXTS = 300
+LANGUAGE_PARTS = 16
 DICTIONARY_BYTES = 110_000
 LEVEL = 6
 #: By how much of the smallest size the runner-up must be larger.
@@ -36,9 +37,12 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(order))
-    chosen = F.broadcast(chosen.where(F.col("place") <= SAMPLE_TEXTS).drop("place"))
+    chosen = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).distinct()
+    # First in parts of each language, so that no task gets all documents of a common one.
+    for group in (["lang", F.pmod("hash", F.lit(LANGUAGE_PARTS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS).drop("place")
+    chosen = F.broadcast(chosen.drop("hash"))
     # Long texts give no more than the dictionary can hold.
     lines = rows.join(chosen, ["doc_id", "lang"]).select("lang", F.explode(F.split("text", "\n")).alias("line"))
     spread = Window.partitionBy("lang").orderBy(F.xxhash64("line"), "line")
