@@ -217,6 +217,10 @@ def unknown_reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.unknown_reference_counts(*_t(spark, data_dir, "movie_ratings", "films", "viewers"))
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.rater_retention(*_t(spark, data_dir, "movie_ratings"))
+
+
 def release_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.release_year_stats(*_t(spark, data_dir, "movie_ratings", "films"))
 
@@ -336,6 +340,15 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.word_document_frequency(_tokens(spark, data_dir))
 
 
+def category_polarity_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.category_polarity_words(_tokens(spark, data_dir))
+
+
+def compound_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return reviews.compound_words(*_t(spark, data_dir, "hotel_reviews", "stop_terms"))
+
+
 def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_clean_text(*_t(spark, data_dir, "hotel_reviews"))
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.formatting import rating_micros
 
-# A side is broadcast only when a bounded probe proves it has at most this many rows.
+# A side is broadcast only when a bounded probe proves that it has at most this many rows and bytes.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
+# Parts that the rows of one key are dealt over in ``attach_spread``.
+KEY_PARTS = 32
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -93,12 +96,24 @@ def top_k_per_group(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when a bounded probe shows the side has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when a bounded probe shows that the side is small in rows and in bytes.
 
-    The probe reads at most ``max_rows + 1`` rows.  Above the bound the side is returned as is and
+    The probe reads at most ``max_rows + 1`` rows.  Above a bound the side is returned as is and
     the join falls back to a shuffled join (which AQE may still turn into a broadcast at runtime
     from measured sizes).
     """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
+    width = F.octet_length(F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns]))
+    n_rows, n_bytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if n_rows <= max_rows and n_bytes <= max_bytes else df
+
+
+def attach_spread(rows: DataFrame, values: DataFrame, key: str, spread_by: str, parts: int = KEY_PARTS) -> DataFrame:
+    """Left-join ``values`` (one row per ``key``) to ``rows`` where a few keys may hold most rows.
+
+    The rows of a key are dealt over ``parts`` by ``spread_by``, and every value is repeated for each
+    part, so no task gets all rows of a common key.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts))
+    copies = values.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    return rows.withColumn("_part", part).join(copies, [key, "_part"], "left").drop("_part")

@@ -9,11 +9,11 @@ per movie rather than one per rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import utc_day, utc_month_start, utc_year
-from ratewise.operators.relational import arg_max, rating_stats, top_k, valid_ratings
+from ratewise.operators.relational import arg_max, attach_spread, rating_stats, top_k, valid_ratings
 from ratewise.sources.dimensions import latest_films
 from ratewise.plans import sql_fragments as _q
 
@@ -126,14 +126,13 @@ def current_user_ratings(ratings: DataFrame) -> DataFrame:
 def unknown_reference_counts(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:
     """Valid ratings, and those whose movie, user or both are missing from the catalogs.
 
-    Ratings are first counted per (movie, user) pair, so the catalog joins see one row per pair
-    and a hot movie or a heavy rater adds no join load; the catalog key sets are distinct, so
-    the left joins never duplicate a pair.
+    Ratings are first counted per (movie, user) pair.  A popular movie still has a row for each of
+    its raters, so both joins deal the rows of a key over several tasks.
     """
     pairs = valid_ratings(ratings).groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     movies = films.select("movie_id").distinct().withColumn("_known_movie", F.lit(True))
     users = viewers.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    flagged = pairs.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    flagged = attach_spread(attach_spread(pairs, movies, "movie_id", "user_id"), users, "user_id", "movie_id")
     unknown_movie = F.col("_known_movie").isNull()
     unknown_user = F.col("_known_user").isNull()
     n = F.col("_n")
@@ -145,6 +144,18 @@ def unknown_reference_counts(ratings: DataFrame, films: DataFrame, viewers: Data
     )
 
 
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """For users by the UTC month of their first rating: how many of them rate in each later month."""
+    timed = valid_ratings(ratings).where(F.col("ts").isNotNull())
+    active = timed.select("user_id", utc_month_start("ts").alias("month")).distinct()
+    # A user has one row per month here, so neither window grows with the number of ratings.
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    months = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = cohorts.groupBy("cohort", months.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_users"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", everyone).withColumn("share", F.col("n_users") / F.col("cohort_users"))
+
+
 RELEASE_YEAR = r"\(([0-9]{4})\)$"
 
 
@@ -265,6 +276,15 @@ UNKNOWN_REFERENCE_COUNTS_SQL = (
     "count(*) FILTER (WHERE uu) AS unknown_user, count(*) FILTER (WHERE um AND uu) AS unknown_both FROM flags"
 )
 
+RATER_RETENTION_SQL = (
+    f"WITH {_q.VALID}, active AS (SELECT DISTINCT user_id, date_trunc('month', {_q.utc_day('ts')}) AS month "
+    "FROM valid WHERE ts IS NOT NULL), firsts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id), "
+    "sizes AS (SELECT cohort, count(*) AS cohort_users FROM firsts GROUP BY cohort) "
+    "SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS n_users, "
+    "cohort_users, count(*) / cohort_users AS share "
+    "FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_users"
+)
+
 RELEASE_YEAR_STATS_SQL = (
     f"WITH {_q.VALID}, {_q.LATEST_TITLES}, years AS (SELECT movie_id, "
     f"CAST(regexp_extract({_q.trim_ctl('title')}, '\\(([0-9]{{4}})\\)$', 1) AS INTEGER) AS release_year "

@@ -9,8 +9,12 @@ token stream.
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ratewise.functions.text import clean_review_text, is_token, lower_label, review_token_array
 from ratewise.operators.relational import (
@@ -144,18 +148,16 @@ def sentiment_share_by_aspect(reviews: DataFrame) -> DataFrame:
 def review_length_stats(reviews: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Per category: records, mean and maximum number of kept tokens per record.
 
-    Records get a row id, their tokens are exploded and anti-joined with the broadcast stop
-    words, and the kept tokens are counted back per record; records without tokens count 0.
+    Each record's tokens are exploded once, those that are stop words are marked, and the others
+    are counted back per record; records without tokens count 0.
     """
     records = review_records(reviews).withColumn("_rec", F.monotonically_increasing_id())
-    stops = broadcast_if_small(normalized_stopwords(stop_terms).withColumnRenamed("stopword", "word"))
-    words = (
-        records.where(F.col("review").isNotNull())
-        .select("_rec", F.explode(review_token_array(F.col("review"))).alias("word"))
-        .where(is_token("word"))
+    words = records.select("_rec", "category", F.explode_outer(review_token_array(F.col("review"))).alias("word"))
+    stops = normalized_stopwords(stop_terms).select(F.col("stopword").alias("word"), F.lit(True).alias("_stop"))
+    marked = words.join(broadcast_if_small(stops), "word", "left")
+    per_record = marked.groupBy("_rec", "category").agg(
+        F.count_if(is_token("word") & F.col("_stop").isNull()).alias("_n")
     )
-    kept = words.join(stops, "word", "left_anti").groupBy("_rec").agg(F.count(F.lit(1)).alias("_n"))
-    per_record = records.select("_rec", "category").join(kept, "_rec", "left").fillna(0, subset=["_n"])
     return per_record.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.avg("_n").alias("avg_tokens"),
@@ -172,12 +174,69 @@ def distinct_words_by_category(tokens: DataFrame) -> DataFrame:
 
 
 def word_document_frequency(tokens: DataFrame) -> DataFrame:
-    """Per word: distinct review ids, distinct non-null categories and token rows."""
-    return tokens.groupBy("word").agg(
+    """Per word: distinct review ids, distinct non-null categories and token rows.
+
+    Repeats within a record are counted away first, so the distinct counts see far fewer rows.
+    """
+    repeats = count_by(tokens, "word", "id", "category", name="_n")
+    return repeats.groupBy("word").agg(
         F.count_distinct("id").alias("n_reviews"),
         F.count_distinct("category").alias("n_categories"),
-        F.count(F.lit(1)).alias("freq"),
+        F.sum("_n").alias("freq"),
+    )
+
+
+def category_polarity_words(tokens: DataFrame, k: int = 5) -> DataFrame:
+    """The k words per category that most set positive records apart from negative ones, and the reverse.
+
+    The score is the difference of a word's smoothed log shares in both, in units of its standard
+    error, so neither words common everywhere nor rare ones stand out.
+    """
+    positive = F.col("sentiment") == "positive"
+    words = tokens.where(F.col("sentiment").isin("positive", "negative")).groupBy("category", "word").agg(
+        F.count_if(positive).alias("n_positive"), F.count_if(~positive).alias("n_negative")
+    )
+    totals = words.groupBy("category").agg(
+        (F.sum("n_positive") + F.count(F.lit(1))).alias("_positive"),
+        (F.sum("n_negative") + F.count(F.lit(1))).alias("_negative"),
     )
+    a, b = F.col("n_positive") + 1, F.col("n_negative") + 1
+    difference = F.ln(a / F.col("_positive")) - F.ln(b / F.col("_negative"))
+    scored = words.join(totals, "category").withColumn("score", F.round(difference / F.sqrt(1 / a + 1 / b), 6))
+    polarity = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative")
+    sides = scored.withColumn("polarity", polarity).where("polarity is not null").withColumn("_strength", F.abs("score"))
+    best = top_k_per_group(sides, ["category", "polarity"], "_strength", ["word"], k)
+    return best.select("category", "polarity", "word", "n_positive", "n_negative", "score")
+
+
+@F.arrow_udf(StringType())
+def _composed(texts: pa.Array) -> pa.Array:
+    """Texts in Unicode's composed form (NFC), for which Spark has no function."""
+    return pa.array([text and normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+
+
+def compound_words(reviews: DataFrame, stop_terms: DataFrame, min_count: int = 5) -> DataFrame:
+    """Neighbouring tokens that occur ``min_count`` times or more, with how much more often than by chance.
+
+    A text that is stored for several labels counts once.  Stop words take part in the counts, but
+    pairs with one are left out, and so are pairs that are a stop phrase themselves.  The session
+    needs a checkpoint folder: the pair counts are used several times.
+    """
+    texts = reviews.where(F.col("review").isNotNull()).select("id", _composed(F.lower("review")).alias("review")).distinct()
+    tokens = texts.select(F.filter(review_token_array("review"), is_token).alias("t"))
+    n = F.greatest(F.size("t") - 1, F.lit(0))
+    sides = tokens.select(F.slice("t", F.lit(1), n).alias("first"), F.slice("t", F.lit(2), n).alias("second"))
+    pairs = count_by(sides.select(F.inline(F.arrays_zip("first", "second"))), "first", "second", name="freq").checkpoint()
+    firsts = pairs.groupBy("first").agg(F.sum("freq").cast("double").alias("_l"))
+    seconds = pairs.groupBy("second").agg(F.sum("freq").cast("double").alias("_r"))
+    total = pairs.agg(F.sum("freq").cast("double").alias("_t"))
+    stops = broadcast_if_small(normalized_stopwords(stop_terms.select(_composed(F.lower("stopword")).alias("stopword"))))
+    found = pairs.where(F.col("freq") >= min_count)
+    for entry in (F.col("first"), F.col("second"), F.concat_ws(" ", "first", "second")):
+        found = found.join(stops, entry == F.col("stopword"), "left_anti")
+    found = found.join(firsts, "first").join(seconds, "second").crossJoin(F.broadcast(total))
+    score = F.round(F.ln(F.col("freq") * F.col("_t") / (F.col("_l") * F.col("_r"))), 6)
+    return found.select("first", "second", "freq", score.alias("score"))
 
 
 def review_clean_text(reviews: DataFrame) -> DataFrame:
@@ -289,6 +348,32 @@ WORD_DOCUMENT_FREQUENCY_SQL = (
     "count(*) AS freq FROM tokens GROUP BY word"
 )
 
+CATEGORY_POLARITY_WORDS_SQL = _TOK + (
+    ", words AS (SELECT category, word, count(*) FILTER (WHERE sentiment = 'positive') AS p, "
+    "count(*) FILTER (WHERE sentiment = 'negative') AS n FROM tokens "
+    "WHERE sentiment IN ('positive', 'negative') GROUP BY category, word), "
+    "sums AS (SELECT *, sum(p) OVER c + count(*) OVER c AS pv, sum(n) OVER c + count(*) OVER c AS nv "
+    "FROM words WINDOW c AS (PARTITION BY category)), "
+    "scored AS (SELECT *, round((ln((p + 1) / pv) - ln((n + 1) / nv)) / sqrt(1 / (p + 1) + 1 / (n + 1)), 6) AS score FROM sums), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY category, score > 0 ORDER BY abs(score) DESC, word) AS place "
+    "FROM scored WHERE score <> 0) "
+    "SELECT category, CASE WHEN score > 0 THEN 'positive' ELSE 'negative' END AS polarity, word, "
+    "p AS n_positive, n AS n_negative, score FROM ranked WHERE place <= 5"
+)
+
+COMPOUND_WORDS_SQL = (
+    "WITH stops AS (SELECT DISTINCT " + _q.trim_ctl("nfc_normalize(lower(stopword))") + " AS word FROM stop_terms), "
+    "texts AS (SELECT DISTINCT id, nfc_normalize(lower(review)) AS review FROM hotel_reviews WHERE review IS NOT NULL), "
+    "lists AS (SELECT list_filter(string_split(" + _q.CLEAN_TEXT + r", ' '), lambda x: regexp_matches(x, '[^\x00-\x20]')) AS t FROM texts), "
+    "pairs AS (SELECT unnest(t[:-2]) AS first, unnest(t[2:]) AS second FROM lists WHERE len(t) > 1), "
+    "counts AS (SELECT first, second, count(*) AS freq FROM pairs GROUP BY first, second), "
+    "sums AS (SELECT *, sum(freq) OVER () AS t, sum(freq) OVER (PARTITION BY first) AS l, "
+    "sum(freq) OVER (PARTITION BY second) AS r FROM counts) "
+    "SELECT first, second, freq, round(ln(freq * t / (l * r)), 6) AS score FROM sums WHERE freq >= 5 "
+    "AND first NOT IN (SELECT word FROM stops) AND second NOT IN (SELECT word FROM stops) "
+    "AND first || ' ' || second NOT IN (SELECT word FROM stops)"
+)
+
 REVIEW_CLEAN_TEXT_SQL = (
     f"WITH {_q.RECORDS} SELECT id, aspect, category, {_q.CLEAN_TEXT} AS clean FROM records WHERE review IS NOT NULL"
 )
