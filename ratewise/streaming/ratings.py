@@ -2,7 +2,7 @@
 
 Late rows are never dropped: there is no watermark, so a rating arriving hundreds of days late
 still updates its own day or window.  The state this keeps is bounded by the calendar (one row
-per day, or per seven-day window and movie), not by the number of ratings.
+per day, or per day and movie), not by the number of ratings.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.calendar import SECONDS_PER_DAY, utc_day
+from ratewise.functions.calendar import utc_day
 from ratewise.operators.relational import top_k_per_group, valid_ratings
 from ratewise.plans import sql_fragments as _q
 from ratewise.sources.rating_feed import parse_rating_lines, rejected_rating_lines
 from ratewise.sources.schemas import SCHEMAS
-from ratewise.streaming.upsert import batch_writer, current_rows, run_until_caught_up
+from ratewise.streaming.upsert import current_rows, run_until_caught_up, version_writer
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,19 +47,21 @@ def ingest_rating_stream(spark: SparkSession, source: str, out_dir: str) -> Data
     ).parquet(typed)
 
 
-def _keyed_stream(frame: DataFrame, out_dir: str) -> None:
-    changes = os.path.join(out_dir, "changes")
-    writer = frame.writeStream.outputMode("update").foreachBatch(batch_writer(changes))
+def keyed_table(frame: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the table that a stream of running aggregates keeps up to date, and read it."""
+    versions = os.path.join(out_dir, "versions")
+    writer = frame.writeStream.outputMode("complete").foreachBatch(version_writer(versions))
     run_until_caught_up(writer, os.path.join(out_dir, "_checkpoint"))
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in frame.schema)
+    return current_rows(frame.sparkSession, versions, schema)
 
 
 def movie_stats_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Running mean and count per movie, maintained as an upsert table keyed by movie."""
+    """Running mean and count per movie, maintained as a table keyed by movie."""
     stats = valid_ratings(read_stream(spark, source, "movie_ratings")).groupBy("movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings")
     )
-    _keyed_stream(stats, out_dir)
-    return current_rows(spark, os.path.join(out_dir, "changes"), ["movie_id"], ["avg_rating", "n_ratings"])
+    return keyed_table(stats, out_dir)
 
 
 def daily_counts_stream(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -68,8 +70,7 @@ def daily_counts_stream(spark: SparkSession, source: str, out_dir: str) -> DataF
     daily = timed.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
-    _keyed_stream(daily, out_dir)
-    return current_rows(spark, os.path.join(out_dir, "changes"), ["day"], ["n_ratings", "avg_rating"])
+    return keyed_table(daily, out_dir)
 
 
 def trending_movies_stream(
@@ -77,19 +78,14 @@ def trending_movies_stream(
 ) -> DataFrame:
     """Top k movies by rating count in every seven-day window starting at each UTC midnight.
 
-    The stream keeps the count per (window, movie); windows are aligned to the epoch, hence to
-    UTC midnights, whatever the session time zone.  The top k per window is taken when the table
-    is read, with a per-group limit that Spark applies before the shuffle.
+    The stream keeps the count per (UTC day, movie), so a rating is counted once.  The windows are
+    summed from the days when the table is read, with a per-group limit that Spark applies before
+    the shuffle.
     """
     timed = valid_ratings(read_stream(spark, source, "movie_ratings")).where(F.col("ts").isNotNull())
-    windowed = timed.groupBy(
-        F.window(F.timestamp_seconds("ts"), "7 days", "1 day").alias("w"), "movie_id"
-    ).agg(F.count(F.lit(1)).alias("n_ratings"))
-    start_day = F.date_from_unix_date(
-        F.floor(F.unix_seconds(F.col("w.start")) / F.lit(SECONDS_PER_DAY)).cast("int")
-    )
-    _keyed_stream(windowed.select(start_day.alias("window_start"), "movie_id", "n_ratings"), out_dir)
-    counts = current_rows(spark, os.path.join(out_dir, "changes"), ["window_start", "movie_id"], ["n_ratings"])
+    daily = keyed_table(timed.groupBy(utc_day("ts").alias("day"), "movie_id").agg(F.count(F.lit(1)).alias("n")), out_dir)
+    starts = F.explode(F.sequence(F.date_sub("day", 6), F.col("day"))).alias("window_start")
+    counts = daily.select(starts, "movie_id", "n").groupBy("window_start", "movie_id").agg(F.sum("n").alias("n_ratings"))
     return top_k_per_group(counts, "window_start", "n_ratings", ["movie_id"], k)
 
 

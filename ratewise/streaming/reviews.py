@@ -6,8 +6,6 @@ broadcast list), so each micro-batch filters its tokens without any shuffle of t
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,7 @@ from ratewise.operators.relational import broadcast_if_small
 from ratewise.plans import sql_fragments as _q
 from ratewise.plans.reviews import raw_tokens, review_records
 from ratewise.sources.dimensions import normalized_stopwords
-from ratewise.streaming.ratings import _keyed_stream, read_stream
-from ratewise.streaming.upsert import current_rows
+from ratewise.streaming.ratings import keyed_table, read_stream
 
 
 def word_counts_stream(
@@ -27,8 +24,7 @@ def word_counts_stream(
     stops = broadcast_if_small(normalized_stopwords(stop_terms).withColumnRenamed("stopword", "word"))
     tokens = raw_tokens(read_stream(spark, source, "hotel_reviews")).join(stops, "word", "left_anti")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
-    _keyed_stream(counts, out_dir)
-    return current_rows(spark, os.path.join(out_dir, "changes"), ["word"], ["freq"])
+    return keyed_table(counts, out_dir)
 
 
 def category_sentiment_stream(
@@ -39,8 +35,7 @@ def category_sentiment_stream(
     counts = records.groupBy("category", lower_label(F.col("sentiment")).alias("sentiment")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
-    _keyed_stream(counts, out_dir)
-    return current_rows(spark, os.path.join(out_dir, "changes"), ["category", "sentiment"], ["n_records"])
+    return keyed_table(counts, out_dir)
 
 
 # ---------------------------------------------------------------- SQL statements of the final results

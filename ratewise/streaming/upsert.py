@@ -1,37 +1,39 @@
-"""An upsert table fed by ``foreachBatch``: each micro-batch's changed rows, kept per batch.
+"""Keyed result tables maintained by a stream, one version per micro-batch.
 
-In ``update`` mode a micro-batch emits, for every key it touched, the key's new running value.
-Each batch is written to its own ``batch_id=<n>`` partition with dynamic partition overwrite, so
-a batch replayed after a failure rewrites the same partition (idempotent), and the current table
-is the row of the highest batch per key – a keyed ``max_by`` that Spark aggregates in parallel.
+The stream's state holds the running value of every key.  Each micro-batch writes them as a new
+version of the table, in a folder named for the batch, so a batch replayed after a failure rewrites
+its own version and nothing else.  Reading takes the newest finished version alone, however many
+batches came before; older versions stay for readers that have begun on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+VERSION = "batch-"
 
-def batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+
+def version_writer(path: str):
+    """For ``foreachBatch`` in ``complete`` mode: write the whole table as the batch's version."""
+
+    def write(table: DataFrame, batch_id: int) -> None:
+        table.write.mode("overwrite").parquet(os.path.join(path, f"{VERSION}{batch_id}"))
 
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest value of every key across all written batches."""
-    changes = spark.read.parquet(path)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def current_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest finished version of the table; no rows before the first batch."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = files.globStatus(hadoop.Path(folder, f"{VERSION}*/_SUCCESS")) or []
+    versions = [int(status.getPath().getParent().getName().removeprefix(VERSION)) for status in finished]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, f"{VERSION}{max(versions)}"))
 
 
 def run_until_caught_up(query_writer, checkpoint: str):
