@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.relational import arg_max
-from ratewise.plans import demographics, exports, genres, ingest, ratings, reports, reviews
+from ratewise.plans import demographics, exports, fair_scores, genres, ingest, ratings, reports, reviews
 from ratewise.sinks.text import write_delimited, write_report_lines
 from ratewise.sources.dimensions import latest_films, latest_viewers, normalized_stopwords
 from ratewise.sources.rating_feed import reject_counts
@@ -221,6 +221,11 @@ def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rater_retention(*_t(spark, data_dir, "movie_ratings"))
 
 
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return fair_scores.fair_movie_scores(*_t(spark, data_dir, "movie_ratings", "films"))
+
+
 def release_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.release_year_stats(*_t(spark, data_dir, "movie_ratings", "films"))
 

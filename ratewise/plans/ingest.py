@@ -7,12 +7,14 @@ and a batch may be run again after a stop.  Spark commits a write only when the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.sources.rating_feed import classify_rating_lines, parse_rating_lines, typed_ratings
-from ratewise.sources.review_feed import parse_review_lines, rejected_review_lines
+from ratewise.sources.review_feed import LABEL_ORDER, parse_review_lines, rejected_review_lines
 
 HISTORY_COLUMNS = ["user_id", "movie_id", "rating", "ts", "src_file"]
 REVIEW_COLUMNS = ["id", "review", "aspect", "category", "sentiment"]
@@ -53,9 +55,11 @@ def append_rating_batch(history: DataFrame, lines: DataFrame, feed_dir: str) ->
     return history.select(*HISTORY_COLUMNS).unionByName(loaded)
 
 
-def ingest_review_feed(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+def ingest_review_feed(
+    lines: DataFrame, table_dir: str, quarantine_dir: str, label_order: Sequence[str] = LABEL_ORDER
+) -> DataFrame:
     """Write parsed review rows and the dropped lines; return the parsed table."""
-    typed = write_table(parse_review_lines(lines), table_dir)
+    typed = write_table(parse_review_lines(lines, label_order), table_dir)
     write_table(rejected_review_lines(lines), quarantine_dir)
     return typed.select("file", "line_no", *REVIEW_COLUMNS)
 

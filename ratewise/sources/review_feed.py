@@ -8,6 +8,8 @@ Nothing is trimmed or case-folded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,22 @@ from ratewise.functions.text import strip_trailing_cr
 
 # (?s) lets the text span any character, including rare line separators inside a review.
 REVIEW_RECORD = r"(?s)^([0-9]+);(.*);([^;]+);([^;]+);([^;]+)$"
-REVIEW_FIELDS = ["id", "review", "aspect", "category", "sentiment"]
+LABEL_ORDER = ("aspect", "category")
+REVIEW_FIELDS = ["id", "review", *LABEL_ORDER, "sentiment"]
+
 
+def parse_review_lines(lines: DataFrame, label_order: Sequence[str] = LABEL_ORDER) -> DataFrame:
+    """Labelled review rows from ``(file, line_no, line)``; one row per kept line.
 
-def parse_review_lines(lines: DataFrame) -> DataFrame:
-    """Labelled review rows from ``(file, line_no, line)``; one row per kept line."""
+    ``label_order`` names the two labels before the sentiment as they stand in a line.
+    """
+    fields = ["id", "review", *label_order, "sentiment"]
     body = strip_trailing_cr(F.col("line"))
     staged = lines.select("file", "line_no", body.alias("body"))
     return staged.where(F.col("body").rlike(REVIEW_RECORD)).select(
         "file",
         "line_no",
-        *[F.regexp_extract("body", REVIEW_RECORD, i + 1).alias(name) for i, name in enumerate(REVIEW_FIELDS)],
+        *[F.regexp_extract("body", REVIEW_RECORD, i + 1).alias(name) for i, name in enumerate(fields)],
     )
 
 
