@@ -7,10 +7,12 @@ tried in order, and what one has matched is taken away before the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and normalised form of known sentences.
+#: Identifier and normalised form of known sentences, cut as ``SENTENCE_END`` cuts the licence's own text.
 SENTENCES = [
     ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"),
     ("mit-notice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
@@ -22,11 +24,15 @@ SENTENCES = [
     ("bsd-grant", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-source", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("bsd-binary", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd-names", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("bsd-names", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("apache-name", "licensed under the apache license version 2 0"),
     ("apache-name", "licensed under the apache license version 2 0 the license"),
     ("apache-terms", "you may not use this file except in compliance with the license"),
-    ("gpl-free", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("gpl-3-free", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("gpl-free", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl-3-later", "either version 3 of the license or at your option any later version"),
+    ("gpl-2-later", "either version 2 of the license or at your option any later version"),
     ("gpl-3-name", "this work is licensed under the gnu general public license version 3"),
     ("gpl-3-name", "licensed under the gnu general public license version 3"),
     ("gpl-2-name", "licensed under the gnu general public license version 2"),
@@ -44,7 +50,9 @@ RULES = [
     ("Apache-2.0", ["apache-name", "apache-terms"]),
     ("Apache-2.0", ["apache-name"]),
     ("MIT", ["mit-name"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-3.0-or-later", ["gpl-3-free"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-3-later"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-2-later"]),
     ("GPL-3.0", ["gpl-3-name"]),
     ("GPL-2.0", ["gpl-2-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
@@ -54,27 +62,41 @@ RULES = [
 #: Every known sentence has one of these stems, so other texts need not be cut into sentences.
 STEMS = "(?i)licen[cs]e|permi|redistribut|warrant|liab|endorse"
 SENTENCE_END = r"(?<=[.!?:;])\s+"
+#: A line without letters and digits, such as an empty one or a bare comment mark.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+#: Often no empty line follows this one, so it ends a paragraph too.
+COPYRIGHT_LINE = r"(?im)^([^\p{L}\p{N}\n]*copyright\s*(?:\(c\)|©|\d)[^\n]*)$"
+#: The holder's name stands in this sentence.
+HOLDER = "^neither the names? of .+ nor the names of"
 
 
 def _identifier(sentence: Column) -> Column:
     """The identifier of a sentence, or null."""
     known = F.create_map(*(F.lit(x) for name, words in SENTENCES for x in (words, name)))
-    return F.element_at(known, F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    return F.element_at(known, F.regexp_replace(words, HOLDER, "neither the name of the copyright holder nor the names of"))
 
 
 def known_sentences(text: Column) -> Column:
     """Identifiers of all known sentences of a text, in order.
 
-    Sentences may run over several lines.  Where one stands on a line of its own, it is also found if the
-    lines around it don't end in a full stop.
+    Sentences may run over several lines.  Where one is a paragraph or a line of its own, it is also found
+    if what stands around it doesn't end in a full stop, like a heading.
     """
 
-    def look_up(sentence: Column) -> Column:
-        lines = F.transform(F.split(sentence, "\n"), _identifier)
-        whole = _identifier(sentence)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
+    def look_up(part: Column, smaller: Callable[[Column], Column]) -> Column:
+        whole = _identifier(part)
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(smaller(part))
+
+    def lines(paragraph: Column) -> Column:
+        return F.transform(F.split(paragraph, "\n"), _identifier)
+
+    def paragraphs(sentence: Column) -> Column:
+        parts = F.split(F.regexp_replace(sentence, COPYRIGHT_LINE, "$1\n"), PARAGRAPH_END)
+        return F.flatten(F.transform(parts, lambda part: look_up(part, lines)))
 
-    return F.filter(F.flatten(F.transform(F.split(text, SENTENCE_END), look_up)), lambda x: x.isNotNull())
+    sentences = F.split(text, SENTENCE_END)
+    return F.filter(F.flatten(F.transform(sentences, lambda part: look_up(part, paragraphs))), lambda x: x.isNotNull())
 
 
 def _match_rules(sentences: Column) -> Column:

@@ -130,3 +130,73 @@ def test_licence_rules_need_whole_sequences(spark):
     found = {r.doc_id: (r.licenses, r.unmatched) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (["MIT"], []), 2: ([], ["mit-notice"]), 3: (["CC-BY-NC-4.0"], []), 7: (["MIT"], [])}
     assert all(re.search(licenses.STEMS, sentence) for _, sentence in licenses.SENTENCES)
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 Some Name
+{gap}Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+GPL_3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+GPL_2 = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+"""
+BSD = """Copyright (c) 2020, Some Name
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+APACHE = """# Copyright 2020 Some Name
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def test_licences_are_found_in_their_original_wrapped_texts(spark):
+    texts = [
+        (MIT.format(gap="\n"), "MIT"), (MIT.format(gap=""), "MIT"), (MIT.format(gap="\n").replace("\n", "\r\n"), "MIT"),
+        (GPL_3, "GPL-3.0-or-later"), (GPL_2, "GPL-2.0-or-later"), (BSD, "BSD-2-Clause"), (APACHE, "Apache-2.0"),
+        *((BSD + BSD_NAMES.format(name), "BSD-3-Clause") for name in ("the copyright holder", "Some Name", "Some Inc.")),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(texts)]
+    found = {r.doc_id: (r.licenses, r.unmatched) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: ([name], []) for i, (_, name) in enumerate(texts)}
