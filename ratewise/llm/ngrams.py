@@ -1,8 +1,9 @@
 """Language-model scores from a Bloom filter that holds quantised n-gram counts.
 
 A count n is kept as its binary order of magnitude: the n-gram is put into the filter once for each level
-up to that.  To read a count, levels are probed until one is missing.  The filter has a bounded size and
-goes to every worker; probabilities of words and of pairs are mixed from the counts read.
+up to that.  To read a count, levels are probed until one is missing.  The filter holds every n-gram and
+grows with the corpus, so its segments go to the workers in groups of bounded size, with one pass over the
+texts for each group.  Probabilities of words and of pairs are mixed from the counts read.
 
 The plain unigram score beside it uses exact counts.  Frequent words' counts go to the workers, in a table
 of bounded size; the occurrences of all other words are joined with their counts.
@@ -15,18 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.blocks import TextBlock, mix, text_blocks
 from ratewise.llm.shared import stored
 
-#: Largest size of the filter, and its bits for each entry.  If the corpus has more entries than fit, the
-#: n-grams seen least often are left to the smoothing, from a count on that the whole corpus decides.
-MAX_FILTER_BYTES = 64 << 20
+#: Size of the segments that workers hold at once, and the filter's bits for each entry.
+GROUP_BYTES = 64 << 20
 BITS_PER_ENTRY = 12
-#: Pairs seen once are mostly chance and never enter.
-MIN_PAIR_COUNT = 2
 #: Words whose exact counts every worker holds.
 FREQUENT_WORDS = 500_000
 #: The share of the pair estimate in a probability.
@@ -85,25 +83,52 @@ def _merged(size: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordB
 
 
 @dataclass
-class CountFilter:
-    """Bits in segments of equal size; an n-gram's entries all lie in one segment."""
+class FilterGroup:
+    """The bits of neighbouring segments, from ``first`` on; an n-gram's entries all lie in one segment."""
 
     bits: np.ndarray
+    first: int
     n_segments: int
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The estimated count of each key, 0 for those that aren't in the filter."""
-        levels = np.zeros(len(keys), np.int64)
-        alive, level = np.arange(len(keys)), 1
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The highest level of each key, 0 for those that aren't in these segments."""
+        levels = np.zeros(len(keys), np.uint8)
+        segments = (keys % np.uint64(self.n_segments)).astype(np.int64) - self.first
+        alive, level = np.flatnonzero((segments >= 0) & (segments < 8 * len(self.bits) // _SEGMENT_BITS)), 1
         while len(alive):
             found = np.ones(len(alive), bool)
             for at in _places(keys[alive], level, self.n_segments):
+                at -= self.first * _SEGMENT_BITS
                 found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
             alive = alive[found]
             levels[alive] = level
             level += 1
-        # The middle of the counts that have this order of magnitude.
-        return np.where(levels > 0, 1.5 * np.exp2(levels - 1.0) - 0.5, 0.0)
+        return levels
+
+
+@dataclass
+class CountFilter:
+    """``segments`` has the bits of each segment that isn't empty, by its number."""
+
+    segments: DataFrame
+    n_segments: int
+
+    def groups(self) -> Iterator[FilterGroup]:
+        """All segments, as many at a time as ``GROUP_BYTES`` hold."""
+        size = _SEGMENT_BITS // 8
+        step = max(GROUP_BYTES // size, 1)
+        for first in range(0, self.n_segments, step):
+            last = min(first + step, self.n_segments)
+            bits = np.zeros((last - first) * size, np.uint8)
+            for row in self.segments.where(F.col("segment").between(first, last - 1)).toLocalIterator():
+                at = (row.segment - first) * size
+                bits[at : at + size] = np.frombuffer(row.bits, np.uint8)
+            yield FilterGroup(bits, first, self.n_segments)
+
+
+def _count(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have this order of magnitude."""
+    return np.where(levels > 0, 1.5 * np.exp2(levels - 1.0) - 0.5, 0.0)
 
 
 def _places(keys: np.ndarray, level: int | np.ndarray, n_segments: int) -> Iterator[np.ndarray]:
@@ -129,26 +154,21 @@ class NgramModel:
 
 def learn_ngrams(texts: DataFrame, text: str = "text") -> NgramModel:
     """Count the n-grams of all texts and fill the filter."""
-    counts = stored(count_ngrams(texts, text).where(f"size = 1 or n >= {MIN_PAIR_COUNT}"))
+    counts = stored(count_ngrams(texts, text))
     # One row for each different count.
     sizes = counts.groupBy("size", "n").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n", ascending=False)
     words = sizes[sizes["size"] == 1]
     levels = np.floor(np.log2(sizes["n"].to_numpy(np.float64))) + 1
-    entries = np.cumsum(levels * sizes["rows"].to_numpy())
-    room = 8 * MAX_FILTER_BYTES // BITS_PER_ENTRY
-    least = _least_count(sizes["n"].to_numpy(), entries, room)
-    used = int(entries[entries <= room].max(initial=1))
-    n_segments = -(-used * BITS_PER_ENTRY // _SEGMENT_BITS)
-
-    rows = counts.where(F.col("n") >= least).select("key", "n")
-    segment = F.pmod(F.conv(F.hex("key"), 16, 10).cast("decimal(20,0)"), F.lit(n_segments)).cast("int")
-    filled = rows.withColumn("segment", segment).repartition("segment").sortWithinPartitions("segment").mapInArrow(
+    n_entries = int((levels * sizes["rows"].to_numpy()).sum())
+    n_segments = max(-(-n_entries * BITS_PER_ENTRY // _SEGMENT_BITS), 1)
+
+    # Keys are unsigned numbers, which Spark reads as signed ones.
+    wrapped = F.when(F.col("key") < 0, (1 << 64) % n_segments).otherwise(0)
+    segment = F.pmod(F.pmod("key", F.lit(n_segments)) + wrapped, F.lit(n_segments)).cast("int")
+    rows = counts.select("key", "n", segment.alias("segment"))
+    filled = rows.repartition("segment").sortWithinPartitions("segment").mapInArrow(
         lambda batches: _fill(batches, n_segments), "segment int, bits binary"
     )
-    bits = np.zeros(n_segments * _SEGMENT_BITS // 8, np.uint8)
-    for row in filled.toLocalIterator():
-        at = row.segment * _SEGMENT_BITS // 8
-        bits[at : at + _SEGMENT_BITS // 8] |= np.frombuffer(row.bits, np.uint8)
 
     single = counts.where("size = 1").select("key", "n")
     known = _least_count(words["n"].to_numpy(), np.cumsum(words["rows"].to_numpy()), FREQUENT_WORDS)
@@ -158,7 +178,7 @@ def learn_ngrams(texts: DataFrame, text: str = "text") -> NgramModel:
     n_tokens = int((words["n"] * words["rows"]).sum())
     ends = frequent["n"].to_numpy(np.int64)[order][keys[order] == _END]
     return NgramModel(
-        CountFilter(bits, n_segments), single, keys[order], frequent["n"].to_numpy(np.int64)[order],
+        CountFilter(stored(filled), n_segments), single, keys[order], frequent["n"].to_numpy(np.int64)[order],
         n_tokens, int(words["rows"].sum()), int(ends.sum()),
     )
 
@@ -195,6 +215,30 @@ def _segment(number: int, bits: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([packed])], ["segment", "bits"])
 
 
+def _levels(group: FilterGroup, words: np.ndarray, word: np.ndarray, pairs: np.ndarray, known: pa.Array) -> np.ndarray:
+    """The levels of every token and of its pair, from this group and from those ``known`` before."""
+    found = np.stack((group.levels(words)[word], group.levels(pairs)), axis=1)
+    if known.null_count:
+        return found
+    return np.maximum(found, np.frombuffer(b"".join(known.to_pylist()), np.uint8).reshape(-1, 2))
+
+
+def _look_up(group: FilterGroup, text: Column, known: Column) -> Column:
+    """Two bytes for each token of a text: its level and that of its pair, as far as looked up."""
+
+    @F.arrow_udf("binary")
+    def look_up(texts: pa.Array, known: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for block in text_blocks(texts):
+            tokens, pairs, bounds = _tokens(block)
+            levels = _levels(group, *np.unique(tokens, return_inverse=True), pairs, known[block.first_row :][: block.n_texts])
+            buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(levels.tobytes())]
+            parts.append(pa.Array.from_buffers(pa.binary(), block.n_texts, buffers))
+        return pa.concat_arrays(parts)
+
+    return look_up.asNondeterministic()(text, known)
+
+
 _SCORES = "struct<n_tokens long, n_known long, base_score double, score double, rest array<long>>"
 
 
@@ -205,21 +249,27 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
     add-one smoothed exact word counts, and ``n_known`` the tokens that the model has seen.  A null text
     counts as empty and has one token, its end.
     """
-    filter_, frequent, frequent_n = model.filter, model.frequent, model.frequent_n
+    frequent, frequent_n = model.frequent, model.frequent_n
     total, n_texts = model.n_tokens + model.n_words + 1, model.n_texts
+    others = [F.col(f"`{name}`") for name in docs.columns if name != text]
+    rows = docs.select(F.struct(*others).alias("_doc"), F.col(text).alias("_text"), F.lit(None).cast("binary").alias("_levels"))
+    groups = model.filter.groups()
+    group = next(groups)
+    for following in groups:
+        rows = stored(rows.withColumn("_levels", _look_up(group, F.col("_text"), F.col("_levels"))))
+        group = following
 
     @F.arrow_udf(_SCORES)
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array, known: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(texts):
             tokens, pairs, bounds = _tokens(block)
             words, word = np.unique(tokens, return_inverse=True)
-            read = filter_.counts(words)
-            before = np.concatenate(([0.0], read[word][:-1]))
+            read, both = map(_count, _levels(group, words, word, pairs, known[block.first_row :][: block.n_texts]).T)
+            before = np.concatenate(([0.0], read[:-1]))
             before[bounds[:-1]] = n_texts
-            both = filter_.counts(pairs)
             pair = np.where(before > 0, both / np.maximum(np.maximum(before, both), 1), 0)
-            chance = np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * (read[word] + 1) / total)
+            chance = np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * (read + 1) / total)
             at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
             seen = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
             exact = np.where(seen, np.log10((frequent_n[at] + 1) / total), 0.0) if len(frequent) else np.zeros(len(words))
@@ -232,8 +282,8 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
             ))
         return pa.concat_arrays(parts) if parts else pa.array([], _SCORE_TYPE)
 
-    others = [F.col(f"`{name}`") for name in docs.columns if name != text]
-    scored = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_doc"), score.asNondeterministic()(F.col(text)).alias("_s")))
+    scores = score.asNondeterministic()(F.col("_text"), F.col("_levels"))
+    scored = stored(rows.select(F.monotonically_increasing_id().alias("_row"), "_doc", scores.alias("_s")))
     rare = scored.select("_row", F.explode("_s.rest").alias("key")).join(model.counts, "key", "left")
     more = rare.groupBy("_row").agg(
         F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total))).alias("_base")

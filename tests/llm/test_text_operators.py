@@ -105,6 +105,27 @@ def test_exact_base_scores_and_better_model(spark, monkeypatch):
     assert rows[0].score / 5 > rows[4].score / 3
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "red car"), (2, "blue boat"), (3, "red boat")], "doc_id long, text string")
+    found = ngrams.score_texts(docs, ngrams.learn_ngrams(docs.where("doc_id < 3"))).collect()
+    scores = {row.doc_id: row.score for row in found}
+    assert scores[1] > scores[3]
+
+
+def test_filter_in_groups_gives_the_same_scores(spark, monkeypatch):
+    texts = [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(1000)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = ngrams.learn_ngrams(docs)
+    assert len(list(model.filter.groups())) == 1
+    whole = {row.doc_id: row.score for row in ngrams.score_texts(docs, model).collect()}
+    monkeypatch.setattr(ngrams, "GROUP_BYTES", 1)
+    assert len(list(model.filter.groups())) == model.filter.n_segments > 1
+    assert {row.doc_id: row.score for row in ngrams.score_texts(docs, model).collect()} == pytest.approx(whole)
+    shuffled = docs.withColumn("text", F.array_join(F.reverse(F.split("text", " ")), " "))
+    other = {row.doc_id: row.score for row in ngrams.score_texts(shuffled, model).collect()}
+    assert all(whole[i] > other[i] for i in range(1000))
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = [f"i{k}" for k in range(20)]
     swapped = [*item[10:], "between", *item[:10]]
