@@ -112,16 +112,14 @@ ROW_BYTES = 16
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the documents from 32 shards, dealt by id, over 40 of near equal size."""
+    """Move the documents from 32 shards, dealt by id, to 40 of near equal size, and say where each now lies."""
+    old_shard = F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("old_shard")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", old_shard)
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("old_shard"),
-        F.xxhash64(F.lit("block"), "doc_id", "text").alias("spread"),
-    )
-    found = sharding.reshard(docs, "size", "old_shard", OLD_SHARDS, NEW_SHARDS, F.col("spread"))
+    size = (F.octet_length(text) + ROW_BYTES).cast("long")
+    spread = F.xxhash64(F.lit("block"), "doc_id", "text")
+    columns = ["doc_id", size.alias("size"), F.crc32(text).alias("text_crc32")]
+    found = sharding.reshard(docs, size, "old_shard", OLD_SHARDS, NEW_SHARDS, spread, columns)
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard", "rewritten",

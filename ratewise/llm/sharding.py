@@ -3,16 +3,20 @@
 Rows of each old shard fall into a fixed number of blocks by a hash.  Only the blocks' sizes reach the
 driver.  A minimum-cost flow from old to new shards, in which staying is free and moving costs one per
 byte, says how much goes where; blocks are then dealt out to match it.  Only shards that lose or gain
-blocks have to be written again.
+blocks are written again, to a new folder; the others' files stay as they are.  A shard that loses all its
+rows has no files there, and its old ones are no longer read.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.workspace import output_path
+
 BLOCKS_PER_SHARD = 256
 
 
@@ -96,36 +100,50 @@ def place_blocks(blocks: dict[tuple[int, int], int], n_old: int, capacities: lis
     return placed
 
 
-def reshard(rows: DataFrame, size: str, old_shard: str, n_old: int, n_shards: int, spread: Column) -> DataFrame:
-    """``rows`` with ``shard``, ``slot`` (from 0 without gaps in each shard) and ``rewritten``.
+def _written(rows: DataFrame, shard: str) -> DataFrame:
+    """``rows`` as read from a new folder that has a folder for each shard."""
+    path = output_path(rows.sparkSession, "work", uuid4().hex)
+    rows.write.option("compression", "zstd").partitionBy(shard).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-    ``size`` names a column of bytes, ``old_shard`` one of numbers from 0 to ``n_old - 1``.  ``spread`` is
-    a hash that deals the rows of a shard into blocks; it should tell rows apart.  New shards are of
-    near equal size.  ``rewritten`` is true for all rows of shards that rows left or entered.
+def reshard(
+    rows: DataFrame, size: Column | str, old_shard: str, n_old: int, n_shards: int, spread: Column, columns: list[Column | str] | None = None
+) -> DataFrame:
+    """Write ``rows`` as old shards, write the changed ones anew, and read all rows from the new shards' files.
+
+    ``size`` gives a row's bytes, ``old_shard`` names a column of numbers from 0 to ``n_old - 1``.  ``spread``
+    is a hash that deals the rows of a shard into blocks; it should tell rows apart.  New shards are of near
+    equal size.  The result has ``columns``, by default all, with ``old_shard``, ``shard``, ``slot`` (from 0
+    without gaps in each shard) and ``rewritten``, true for all rows of shards that rows left or entered.
     """
     spark = rows.sparkSession
-    dealt = rows.withColumn("_block", F.pmod(spread, F.lit(BLOCKS_PER_SHARD)).cast("int"))
-    stats = dealt.groupBy(old_shard, "_block").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    block = F.pmod(spread, F.lit(BLOCKS_PER_SHARD)).cast("int").alias("_block")
+    old = _written(rows, old_shard)
+    stats = old.groupBy(old_shard, block).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
     blocks = {(row[0], row[1]): row["bytes"] for row in stats}
     placed = place_blocks(blocks, n_old, equal_capacities(sum(blocks.values()), n_shards))
     changed = {shard for (old, _), new in placed.items() if old != new for shard in (old, new)}
     first, plan = [0] * n_shards, []
     for row in sorted(stats, key=lambda row: (row[0], row[1])):
         shard = placed[row[0], row[1]]
-        plan.append((row[0], row[1], shard, first[shard], shard in changed))
+        plan.append((row[0], row[1], shard, first[shard]))
         first[shard] += row["n"]
-    table = spark.createDataFrame(plan, f"`{old_shard}` int, _block int, shard int, _first long, rewritten boolean")
-    order = Window.partitionBy(old_shard, "_block").orderBy(spread)
     # One row for each block: at most n_old * BLOCKS_PER_SHARD.
+    table = F.broadcast(spark.createDataFrame(plan, f"`{old_shard}` int, _block int, shard int, _first long"))
+
+    is_changed = F.col(old_shard).isin(sorted(changed))
+    moved = old.where(is_changed).withColumn("_block", block).join(table.drop("_first"), [old_shard, "_block"]).drop("_block")
+    new = _written(moved, "shard").withColumn("rewritten", F.lit(True))
+    kept = old.where(~is_changed).withColumns({"shard": F.col(old_shard), "rewritten": F.lit(False)})
+    found = new.unionByName(kept)
+
+    wanted = [name for name in rows.columns if name != old_shard] if columns is None else columns
+    found = found.select(*wanted, old_shard, "shard", "rewritten", block, spread.alias("_spread"))
+    order = Window.partitionBy(old_shard, "_block").orderBy("_spread")
     return (
-        dealt.withColumn("_place", F.row_number().over(order))
-        .join(F.broadcast(table), [old_shard, "_block"])
+        found.withColumn("_place", F.row_number().over(order))
+        .join(table.drop("shard"), [old_shard, "_block"])
         .withColumn("slot", F.col("_first") + F.col("_place") - 1)
-        .drop("_block", "_first", "_place")
+        .drop("_block", "_spread", "_first", "_place")
     )
-
-
-def write_changed_shards(rows: DataFrame, path: str) -> None:
-    """Write the shards that changed, each to its own folder ``shard=N`` under ``path``; others stay as they are."""
-    changed = rows.where("rewritten").drop("rewritten")
-    changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)

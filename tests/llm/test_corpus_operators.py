@@ -98,6 +98,17 @@ def test_shards_are_even_gapless_and_move_little(spark):
     assert sharding.reshard(rows.limit(0), "size", "old", 4, 5, F.xxhash64("id")).count() == 0
 
 
+def test_merged_shards_hold_every_row_once(spark):
+    rows = spark.range(2000).selectExpr("id", "concat('text ', id) as text", "10L as size", "cast(id % 5 as int) as old")
+    found = sharding.reshard(rows, "size", "old", 5, 3, F.xxhash64("id"))
+    got = found.toPandas()
+    assert sorted(got["id"]) == list(range(2000)) and set(got["shard"]) == {0, 1, 2} and got["rewritten"].all()
+    assert (got["text"] == "text " + got["id"].astype(str)).all()
+    assert {path.split("/")[-2] for path in found.inputFiles() if "/shard=" in path} == {"shard=0", "shard=1", "shard=2"}
+    same = sharding.reshard(rows, "size", "old", 5, 5, F.xxhash64("id"))
+    assert same.where("not rewritten and shard = old").count() == 2000
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
