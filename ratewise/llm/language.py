@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SAMPLE_TEXTS = 300
 LANGUAGE_PARTS = 16
 DICTIONARY_BYTES = 110_000
+#: Longer lines are cut, so that a text without line breaks can fill a dictionary too.
+LINE_CHARACTERS = 4000
 LEVEL = 6
 #: By how much of the smallest size the runner-up must be larger.
 MIN_MARGIN = 0.01
@@ -44,7 +46,8 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS).drop("place")
     chosen = F.broadcast(chosen.drop("hash"))
     # Long texts give no more than the dictionary can hold.
-    lines = rows.join(chosen, ["doc_id", "lang"]).select("lang", F.explode(F.split("text", "\n")).alias("line"))
+    pieces = F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{LINE_CHARACTERS}}}"), F.lit(0))
+    lines = rows.join(chosen, ["doc_id", "lang"]).select("lang", F.explode(pieces).alias("line"))
     spread = Window.partitionBy("lang").orderBy(F.xxhash64("line"), "line")
     filled = lines.distinct().withColumn("bytes", F.sum(F.octet_length("line") + 1).over(spread))
     found: dict[str, list[str]] = {}

@@ -105,6 +105,14 @@ def test_exact_base_scores_and_better_model(spark, monkeypatch):
     assert rows[0].score / 5 > rows[4].score / 3
 
 
+def test_texts_without_line_breaks_fill_a_dictionary(spark):
+    rng = random.Random(7)
+    long = " ".join(rng.choices("der die und mit dann andere woher von".split(), k=60_000))
+    docs = spark.createDataFrame([(1, long, "bb"), (2, "the\nof and", "aa")], "doc_id long, text string, lang string")
+    found = language.learn_dictionaries(docs)
+    assert set(found) == {"aa", "bb"} and 100_000 < len(found["bb"]) <= language.DICTIONARY_BYTES
+
+
 def test_pairs_seen_once_count(spark):
     docs = spark.createDataFrame([(1, "red car"), (2, "blue boat"), (3, "red boat")], "doc_id long, text string")
     found = ngrams.score_texts(docs, ngrams.learn_ngrams(docs.where("doc_id < 3"))).collect()
