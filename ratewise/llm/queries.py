@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, language, licenses, ngrams, quality, sharding, simhash, substrings, tiling, toxicity
-from ratewise.llm.shared import expect_long_texts
+from ratewise.llm import (
+    bpe, language, licenses, ngrams, quality, sharding, simhash, substrings, tiling, toxicity, vector_codes,
+)
+from ratewise.llm.shared import expect_long_texts, stored
 
 #: How many labelled documents a model may learn from at most; they are picked by a hash of their id.
 LABELLED_SAMPLE = 20_000
@@ -134,3 +136,21 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 entries for every embedding, with its error and that of all embeddings with the same label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    vectors = vectors.where(vector_codes.usable(F.col("embedding")))
+    books = vector_codes.learn_codebooks(vectors, "embedding", "vec_id")
+    if books is None:
+        coded = vectors.select("vec_id", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error"))
+        digest = ""
+    else:
+        coded = vectors.select("vec_id", "label", vector_codes.encode(F.col("embedding"), books).alias("c"))
+        coded = stored(coded.select("vec_id", "label", "c.code", "c.error"))
+        digest = books.digest()
+    sums = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
