@@ -256,29 +256,37 @@ _LISTED = 1 << 16
 
 def _list_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each edit, with the row it changes and the role that it leaves."""
-    roles = np.array([*ROLES.values(), None], object)
+    roles = pa.array([*ROLES.values(), None])
     for batch in batches:
-        for i in range(batch.num_rows):
-            audit = np.frombuffer(batch.column(1)[i].as_buffer() or b"", np.uint8)
-            stretches = batch.column(2)[i].values
-            firsts, sizes = (stretches.field(name).to_numpy() for name in ("first", "n"))
-            ends = np.cumsum(sizes)
+        if not batch.num_rows:
+            continue
+        audits = batch.column(1).cast(pa.large_binary())
+        starts = np.frombuffer(audits.buffers()[1], np.int64)[audits.offset :][: len(audits) + 1]
+        audit = np.frombuffer(audits.buffers()[2], np.uint8)
+        stretches = batch.column(2).flatten()
+        firsts, sizes = (stretches.field(name).to_numpy() for name in ("first", "n"))
+        ends = np.cumsum(sizes)
+        # Edits other than deletions, of each conversation and of all before it.
+        n_left = np.add.reduceat(audit[starts[0] : starts[-1]] != ord(DELETE), starts[:-1] - starts[0], dtype=np.int64)
+        left_before = np.append(0, np.cumsum(n_left))
+        turns = lefts = 0
+        for at in range(starts[0], starts[-1], _LISTED):
+            edits = audit[at : min(at + _LISTED, starts[-1])]
+            position = at + np.arange(len(edits))
+            conversation = np.searchsorted(starts, position, "right") - 1
+            own, left = edits != ord(INSERT), edits != ord(DELETE)
+            turn, kept = turns + np.cumsum(own) - 1, lefts + np.cumsum(left) - 1 - left_before[conversation]
+            stretch = np.minimum(np.searchsorted(ends, turn, "right"), len(ends) - 1)
             # What is left are pairs of user and assistant, after a system turn if their number is odd.
-            lead = int(np.count_nonzero(audit != ord(DELETE)) % 2)
-            n_rows = n_left = 0
-            for at in range(0, len(audit), _LISTED):
-                edits = audit[at : at + _LISTED]
-                own, left = edits != ord(INSERT), edits != ord(DELETE)
-                turn = np.maximum(n_rows + np.cumsum(own) - 1, 0)
-                place = n_left + np.cumsum(left) - 1
-                stretch = np.minimum(np.searchsorted(ends, turn, "right"), len(ends) - 1)
-                row = firsts[stretch] + turn - (ends - sizes)[stretch]
-                role = np.where(left, np.where(place < lead, 0, 1 + (place - lead) % 2), 3)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.full(len(edits), i))), pa.array(at + np.arange(len(edits))),
-                    pa.array(row, mask=~own), pa.array([chr(e) for e in edits.tolist()]), pa.array(roles[role], pa.string()),
-                ], ["conv_id", "place", "row", "edit", "new_role"])
-                n_rows, n_left = n_rows + int(own.sum()), n_left + int(left.sum())
+            lead = n_left[conversation] % 2
+            role = np.where(left, np.where(kept < lead, 0, 1 + (kept - lead) % 2), 3)
+            letters = [None, pa.py_buffer(np.arange(len(edits) + 1, dtype=np.int32)), pa.py_buffer(edits.tobytes())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(conversation)), pa.array(position - starts[conversation]),
+                pa.array(firsts[stretch] + turn - (ends - sizes)[stretch], mask=~own),
+                pa.Array.from_buffers(pa.string(), len(edits), letters), roles.take(pa.array(role)),
+            ], ["conv_id", "place", "row", "edit", "new_role"])
+            turns, lefts = turns + int(own.sum()), lefts + int(left.sum())
 
 
 def repaired_turns(turns: DataFrame, repairs: DataFrame) -> DataFrame:

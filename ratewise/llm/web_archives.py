@@ -22,6 +22,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.shared import stored
+
 #: Bytes of a package whose records one task reads together.
 PART_BYTES = 32 << 20
 #: Neighbouring records are fetched together up to so many bytes, and results passed on at as many.
@@ -199,7 +201,10 @@ _RECORDS_SCHEMA = pa.schema([*((name, pa.string()) for name in _NAMES[:-1]), ("p
 def read_records(ranges: DataFrame) -> DataFrame:
     """The records of ``find_records``: ``record_id, type, target_uri, refers_to, payload``."""
     part = F.floor(F.col("offset") / PART_BYTES).alias("part")
-    dealt = ranges.select("path", "offset", "length", part).repartition("path", "part")
+    ranges = stored(ranges.select("path", "offset", "length", part))
+    # A range is a short row that stands for many bytes, so the number of tasks can't follow from the rows' size.
+    n_parts = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // PART_BYTES
+    dealt = ranges.repartition(n_parts, "path", "part")
     return dealt.sortWithinPartitions("path", "offset").drop("part").mapInArrow(_read, _RECORDS)
 
 
