@@ -63,9 +63,10 @@ def test_repeated_windows_equal_brute_force():
         assert suffixes.repeated_windows(data, starts, width).tolist() == [counts[text[i : i + width]] > 1 for i in starts]
 
 
-@pytest.mark.parametrize("passages", [1, 4096])
-def test_repeated_strings_equal_brute_force(spark, monkeypatch, passages):
+@pytest.mark.parametrize(("passages", "width"), [(1, 400), (4096, 400), (1, 77), (2, 200)])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, passages, width):
     monkeypatch.setattr(substrings, "BUCKET_PASSAGES", passages)
+    monkeypatch.setattr(substrings, "SPLIT_PASSAGES", passages)
     rng = random.Random(5)
 
     def filler(n: int) -> str:
@@ -76,17 +77,45 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, passages):
     texts += [texts[3], shared[:250] + "X" + shared[251:]]
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     blobs = [(t or "").encode() for t in texts]
-    counts = Counter(b[i : i + 400] for b in blobs for i in range(len(b) - 399))
-    rows = substrings.with_spans(docs.select("doc_id", "text")).select("doc_id", substrings.cut_spans(F.col("text"), F.col("spans")).alias("cut"))
+    counts = Counter(b[i : i + width] for b in blobs for i in range(len(b) - width + 1))
+    rows = substrings.with_spans(docs.select("doc_id", "text"), width=width).select("doc_id", substrings.cut_spans(F.col("text"), F.col("spans")).alias("cut"))
     for row in rows.collect():
         blob = blobs[row.doc_id]
-        gone = {i + k for i in range(len(blob) - 399) if counts[blob[i : i + 400]] > 1 for k in range(400)}
+        gone = {i + k for i in range(len(blob) - width + 1) if counts[blob[i : i + width]] > 1 for k in range(width)}
         assert bytes(row.cut.kept) == bytes(b for i, b in enumerate(blob) if i not in gone)
         assert row.cut.n_removed == len(gone) and row.cut.n_spans == sum(i - 1 not in gone for i in gone)
     left = {row.doc_id: row for row in substrings.without_repeats(docs).collect()}
     assert left[5].text is None and left[1].text == "" and left[3].spans == "own" and len(left) == len(texts)
 
 
+def test_common_strings_in_many_surroundings(spark, monkeypatch):
+    """One string in many texts, whose surroundings are equal in some: dealt out, the result is the same."""
+    rng = random.Random(9)
+    common, sides = "".join(rng.choice("abcd ") for _ in range(330)), ["".join(rng.choice("abcd ") for _ in range(300)) for _ in range(9)]
+    texts = [rng.choice(sides)[-rng.randrange(20, 300) :] + common + rng.choice(sides)[: rng.randrange(20, 300)] for _ in range(150)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    counts = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    monkeypatch.setattr(substrings, "SPLIT_PASSAGES", 3)
+    for row in substrings.without_repeats(docs).collect():
+        text = texts[row.doc_id]
+        gone = {i + k for i in range(len(text) - 399) if counts[text[i : i + 400]] > 1 for k in range(400)}
+        assert row.text == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
+def test_only_runs_of_enough_words_are_cut(spark):
+    """Invented words; two texts each share a passage of 51, of 50, and of 50 with a part of one more."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    own = lambda: " ".join(word() for _ in range(80))
+    shared = {n: " ".join(word() for _ in range(n)) for n in (51, 50, 49)}
+    texts = [f"{own()} {shared[51]} {own()}" for _ in range(2)] + [f"{own()} {shared[50]} {own()}" for _ in range(2)]
+    texts += [f"{own()} {letter}tail {shared[49]} {own()}" for letter in "xy"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in substrings.without_repeats(docs, width=200, more_words=50).collect()}
+    assert all(left[i] == texts[i] for i in range(2, 6))
+    assert all(shared[51] not in left[i] and len(left[i].split()) == 160 for i in range(2))
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     assert sharding.cheapest_flow([10, 2], [6, 6]) == {(0, 0): 6, (0, 1): 4, (1, 1): 2}
     rows = spark.range(3000).selectExpr("id", "id % 50 + 1 as size", "cast(id % 4 as int) as old")
