@@ -36,9 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes or more that are found more than once."""
+    """All documents, without the passages of over 50 words, and 200 bytes or more, that are found more than once."""
     expect_long_texts(spark)
-    cut = substrings.without_repeats(docs)
+    cut = substrings.without_repeats(docs, width=200, more_words=50)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
