@@ -175,22 +175,17 @@ def _cut(text: bytes, spans: pa.ListScalar, whole_characters: bool, more_words:
 
 
 def _wordy_runs(gone: np.ndarray, data: np.ndarray, more_words: int) -> np.ndarray:
-    """``gone`` without the runs that hold no more than so many whole words.
-
-    White space that begins a run stays, so that the words around it don't run together.
-    """
+    """The whole words of those runs of ``gone`` that hold more than so many, with the white space after each."""
     word = np.concatenate(([False], ~IS_SPACE[data], [False]))
     starts, ends = np.flatnonzero(word[1:] & ~word[:-1]), np.flatnonzero(word[:-1] & ~word[1:])
     edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-    first, last = edges[::2], edges[1::2]
-    # Words that end within a run, but for those that began before it.
-    n_words = np.searchsorted(ends, last, "right") - np.searchsorted(starts, first, "left")
-    lengths = np.diff(np.concatenate(([0], edges, [len(data)])))
-    kept = np.zeros(len(lengths), bool)
-    kept[1::2] = n_words > more_words
-    gone = np.repeat(kept, lengths)
-    gone[first[IS_SPACE[data[first]]]] = False
-    return gone
+    # Words that begin within a run, and those that end before its end.
+    first, last = np.searchsorted(starts, edges[::2]), np.searchsorted(ends, edges[1::2], "right")
+    long = last - first > more_words
+    marks = np.zeros(len(data) + 1, np.int8)
+    marks[starts[first[long]]] = 1
+    marks[np.minimum(np.append(starts, len(data))[last[long]], edges[1::2][long])] -= 1
+    return np.cumsum(marks[:-1], dtype=np.int8) > 0
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:

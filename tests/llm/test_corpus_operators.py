@@ -113,7 +113,7 @@ def test_only_runs_of_enough_words_are_cut(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     left = {r.doc_id: r.text for r in substrings.without_repeats(docs, width=200, more_words=50).collect()}
     assert all(left[i] == texts[i] for i in range(2, 6))
-    assert all(shared[51] not in left[i] and len(left[i].split()) == 160 for i in range(2))
+    assert all(left[i] == texts[i].replace(f"{shared[51]} ", "") for i in range(2))
 
 
 def test_shards_are_even_gapless_and_move_little(spark):
