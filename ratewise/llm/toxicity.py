@@ -3,8 +3,8 @@
 Besides a weight for each term the model has a short vector for each, and the products of two terms'
 vectors score the pair.  So an insult can count for more beside a mention of a group, which a sum of
 single weights can't express.  A term enters with its strength: how far its share of toxic texts is
-from the average, shrunk towards zero for rare terms.  Most terms have none, so long texts don't gather
-noise.
+from the average, shrunk towards zero for rare terms.  Terms without any enter with a small input of their
+own, as they may still matter in pairs.  It is less in texts of many terms, so that these don't gather noise.
 """
 
 from __future__ import annotations
@@ -19,21 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.blocks import IS_MARK, TextBlock, text_blocks
+from ratewise.llm.shared import stored
 
-TERM_BITS = 20
+TERM_BITS = 19
 FACTORS = 4
 #: Occurrences at the average rate that every term has beforehand.
 PRIOR = 8.0
 #: So many standard errors of a log ratio are taken off it as chance.
 ERRORS = 1.5
+#: The least input of a term in a text of ``USUAL_TERMS``; it falls with the square root of their number.
+LEAST_INPUT = 0.2
+USUAL_TERMS = 25
+#: Different terms of labelled texts, counted once for each text, that the fit holds.  Beyond, a part of the texts is picked.
+FITTED_TERMS = 8_000_000
 #: Steps of the fit, and the texts that each step looks at.
-STEPS = 300
+STEPS = 150
 TEXTS_PER_STEP = 2048
 
 
 @dataclass
 class ToxicityModel:
-    """``strengths`` by hashed term; ``weights`` and ``factors`` for those terms that have one."""
+    """``strengths`` of all hashed terms; ``weights`` and ``factors`` for those seen in labelled texts, at ``places``."""
 
     strengths: np.ndarray
     places: np.ndarray
@@ -41,11 +47,16 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
 
+    def inputs(self, rows: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
+        """How much each term counts in its text."""
+        least = LEAST_INPUT * np.sqrt(USUAL_TERMS / np.maximum(np.bincount(rows, minlength=n), 1))
+        strengths = self.strengths[terms]
+        return np.where(strengths < 0, -1, 1) * np.maximum(np.abs(strengths), least[rows])
+
     def score(self, rows: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
         """The probability for each of ``n`` texts; ``rows`` and ``terms`` list their different terms."""
-        some = self.strengths[terms] != 0
-        rows, terms = rows[some], terms[some]
-        x, place = self.strengths[terms], self.places[terms]
+        x, known = self.inputs(rows, terms, n), self.places[terms] >= 0
+        rows, x, place = rows[known], x[known], self.places[terms[known]]
         total = self.bias + np.bincount(rows, self.weights[place] * x, n)
         for factor in self.factors.T:
             part = factor[place] * x
@@ -68,8 +79,8 @@ def _blocks(texts: pa.Array) -> Iterator[TextBlock]:
 def learn_toxicity(sample: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Fit the model to a bounded sample of labelled texts (``toxic``: 1 or 0, rows without it are left out).
 
-    Workers send the hashed terms of each text, not the texts.  Without any texts, or with one label
-    only, the model gives every text that label's share.
+    Workers send the hashed terms of each text, not the texts, and no more than ``FITTED_TERMS`` in all.
+    Without any texts, or with one label only, the model gives every text about that label's share.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +94,11 @@ def learn_toxicity(sample: DataFrame, text: str = "text", toxic: str = "toxic")
                 yield pa.RecordBatch.from_arrays([pa.array(own), lists], ["toxic", "terms"])
 
     rows = sample.select(F.col(text).cast("string"), F.col(toxic).cast("int")).where(F.col(toxic).isNotNull())
-    found = rows.mapInArrow(collect, "toxic int, terms array<int>").toPandas()
+    found = stored(rows.mapInArrow(collect, "toxic int, terms array<int>"))
+    n_terms = found.agg(F.sum(F.size("terms"))).first()[0] or 0
+    if n_terms > FITTED_TERMS:
+        found = found.where(F.pmod(F.xxhash64("terms"), F.lit(n_terms)) < FITTED_TERMS)
+    found = found.toPandas()
     labels = found["toxic"].to_numpy(np.float64)
     sizes = found["terms"].map(len).to_numpy(np.int64)
     terms = np.concatenate([*found["terms"], np.zeros(0, np.int64)]).astype(np.int64)
@@ -98,14 +113,14 @@ def _fit(labels: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> ToxicityM
     expected = (seen + PRIOR) * share
     ratio = np.log((toxic + PRIOR * share) / expected)
     strengths = np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS / np.sqrt(expected), 0)
-    known = np.flatnonzero(strengths)
-    places = np.zeros(1 << TERM_BITS, np.int32)
+    known = np.flatnonzero(seen)
+    places = np.full(1 << TERM_BITS, -1, np.int32)
     places[known] = np.arange(len(known))
     start = np.random.default_rng(5).normal(0, 0.1, (len(known), FACTORS))
-    model = ToxicityModel(strengths, places, float(np.log(share / (1 - share))), np.ones(len(known)), start)
-    some = strengths[terms] != 0
-    if some.any():
-        _descend(model, labels, owners[some], places[terms[some]], strengths[terms[some]])
+    weights = (strengths[known] != 0).astype(np.float64)
+    model = ToxicityModel(strengths, places, float(np.log(share / (1 - share))), weights, start)
+    if len(known):
+        _descend(model, labels, owners, places[terms], model.inputs(owners, terms, len(labels)))
     return model
 
 
@@ -134,7 +149,7 @@ def _descend(model: ToxicityModel, labels: np.ndarray, owners: np.ndarray, place
         slope = np.concatenate(slope) / n + 1e-4 * values
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
-        values = values - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        values = values - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     model.bias, model.weights = float(values[0]), values[1 : k + 1]
     model.factors = values[k + 1 :].reshape(FACTORS, k).T
 
