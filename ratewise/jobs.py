@@ -8,10 +8,14 @@ a fitted model) write it under the shared folder named by ``spark.checkpoint.dir
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.relational import arg_max
-from ratewise.plans import demographics, exports, fair_scores, genres, ingest, ratings, reports, reviews
+from ratewise.plans import (
+    demographics, exports, fair_scores, genres, history, ingest, journeys, ratings, reach, reports, reviews, similarity, spelling, taste_sets,
+)
 from ratewise.sinks.text import write_delimited, write_report_lines
 from ratewise.sources.dimensions import latest_films, latest_viewers, normalized_stopwords
 from ratewise.sources.rating_feed import reject_counts
@@ -226,6 +230,41 @@ def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_scores.fair_movie_scores(*_t(spark, data_dir, "movie_ratings", "films"))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return similarity.similar_movies(*_t(spark, data_dir, "movie_ratings", "films"))
+
+
+def ratings_with_prior_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return history.ratings_with_prior_means(*_t(spark, data_dir, "movie_ratings"))
+
+
+def rating_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rating_level_periods(*_t(spark, data_dir, "movie_ratings"))
+
+
+#: The day up to which movies' reach is reported: the last one of the rating history.
+REACH_DAY = date(2025, 12, 31)
+
+
+def movie_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of all days are stored first; the answer comes from them alone."""
+    path = _out(spark, data_dir, "tables", "daily_raters")
+    reach.write_daily_raters(*_t(spark, data_dir, "movie_ratings"), path)
+    return reach.movie_reach(spark.read.parquet(path), REACH_DAY)
+
+
+def next_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return journeys.next_movie_ranking(*_t(spark, data_dir, "movie_ratings", "films"))
+
+
+def liked_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return taste_sets.liked_genre_sets(*_t(spark, data_dir, "movie_ratings", "films"))
+
+
 def release_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.release_year_stats(*_t(spark, data_dir, "movie_ratings", "films"))
 
@@ -354,6 +393,11 @@ def compound_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.compound_words(*_t(spark, data_dir, "hotel_reviews", "stop_terms"))
 
 
+def misspelt_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return spelling.misspelt_words(*_t(spark, data_dir, "hotel_reviews"))
+
+
 def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_clean_text(*_t(spark, data_dir, "hotel_reviews"))
 
