@@ -1,13 +1,17 @@
 """Text normalisation for labels and review bodies.
 
-All helpers are regular-expression or case-mapping expressions evaluated inside the JVM, so
-they stay in whole-stage code generation and never call back into Python.
+All helpers but ``composed`` are regular-expression or case-mapping expressions evaluated inside the
+JVM, so they stay in whole-stage code generation and never call back into Python.
 """
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters up to U+0020 count as blank, as with Java's String.trim.
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -52,3 +56,9 @@ def review_token_array(c: Column | str) -> Column:
 def is_token(c: Column | str) -> Column:
     """True for a piece holding at least one character above U+0020."""
     return _col(c).rlike(r"[^\x00-\x20]")
+
+
+@F.arrow_udf(StringType())
+def composed(texts: pa.Array) -> pa.Array:
+    """Texts in Unicode's composed form (NFC), for which Spark has no function."""
+    return pa.array([text and normalize("NFC", text) for text in texts.to_pylist()], pa.string())

@@ -16,7 +16,8 @@ from ratewise.operators.relational import arg_max
 from ratewise.plans import (
     demographics, exports, fair_scores, genres, history, ingest, journeys, ratings, reach, reports, reviews, similarity, spelling, taste_sets,
 )
-from ratewise.sinks.text import write_delimited, write_report_lines
+from ratewise.sinks.text import write_archive, write_delimited, write_report_lines
+from ratewise.sources.archive import read_archive
 from ratewise.sources.dimensions import latest_films, latest_viewers, normalized_stopwords
 from ratewise.sources.rating_feed import reject_counts
 from ratewise.sources.tables import load_table, stream_source
@@ -75,8 +76,19 @@ def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     (history,) = _t(spark, data_dir, "movie_ratings")
-    return ingest.write_current_ratings(history, _out(spark, data_dir, "tables", "current_user_ratings"))
+    return ingest.update_current_ratings(history, _out(spark, data_dir, "tables", "current_ratings"))
+
+
+def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ingest.refresh_movie_stats(
+        *_t(spark, data_dir, "movie_ratings", "rating_lines", "films"),
+        _out(spark, data_dir, "tables", "movie_stats"),
+        _out(spark, data_dir, "tables", "counted_lines"),
+        _out(spark, data_dir, "quarantine", "movie_stats_lines"),
+    )
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,6 +440,14 @@ def sentiment_words_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.sentiment_words_export(_tokens(spark, data_dir), _out(spark, data_dir, "exports", "sentiment_words"))
 
 
+def review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews, written as text and loaded from there."""
+    (revs,) = _t(spark, data_dir, "hotel_reviews")
+    path = _out(spark, data_dir, "exports", "review_archive")
+    write_archive(revs, path)
+    return read_archive(spark, path, revs.schema)
+
+
 def category_keywords_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.category_keywords_export(
         _tokens(spark, data_dir), _out(spark, data_dir, "exports", "category_keywords")
@@ -474,6 +494,12 @@ def streaming_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streaming_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.streaming.bursts import rating_bursts_stream
+
+    return rating_bursts_stream(spark, stream_source(data_dir, "movie_ratings"), _stream_dir(spark, data_dir, "rating_bursts"))
+
+
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.streaming.reviews import word_counts_stream
 
@@ -522,6 +548,13 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(*_t(spark, data_dir, "movie_ratings"), model_dir=_out(spark, data_dir, "models", "rating_prediction"))
 
 
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ratewise.plans.models import user_recommendations as run
+
+    ensure_checkpoint_dir(spark)
+    return run(*_t(spark, data_dir, "movie_ratings", "films"))
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratewise.plans.models import sentiment_classifier as run
 

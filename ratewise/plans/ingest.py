@@ -13,7 +13,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.sources.rating_feed import classify_rating_lines, parse_rating_lines, typed_ratings
+from ratewise.operators.relational import rating_sums, valid_ratings
+from ratewise.plans.ratings import attach_titles, current_user_ratings
+from ratewise.sinks.buckets import BUCKET, read_buckets, update_buckets
+from ratewise.plans import sql_fragments as _q
+from ratewise.sources.rating_feed import (
+    INGEST_RATING_LINES_SQL, classify_rating_lines, parse_rating_lines, rejected_rating_lines, typed_ratings,
+)
 from ratewise.sources.review_feed import LABEL_ORDER, parse_review_lines, rejected_review_lines
 
 HISTORY_COLUMNS = ["user_id", "movie_id", "rating", "ts", "src_file"]
@@ -86,17 +92,63 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_current_ratings(ratings: DataFrame, table_dir: str) -> DataFrame:
-    """Write the latest rating per (user, movie) as a table clustered by user, and read it back.
+#: Buckets of users in the table of current ratings, and of movies in that of their statistics.
+N_BUCKETS = 16
 
-    The latest row per key is ``max(struct(ts, rating))``, an associative merge: folding a new
-    batch into the table is the same aggregate over (table rows + batch rows), so the table can
-    be refreshed incrementally with the same function.
+
+def update_current_ratings(batch: DataFrame, table_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Bring the table of each user's latest rating of each movie up to date with a batch, and return it.
+
+    Only the buckets of the batch's users are read and written again.  A batch may come twice or late: the
+    latest rating wins whatever the order.
     """
-    from ratewise.plans.ratings import current_user_ratings
+    latest = current_user_ratings(batch)
+    update_buckets(latest, table_dir, "user_id", current_user_ratings, n_buckets)
+    return read_buckets(batch.sparkSession, table_dir, latest.schema).drop(BUCKET)
 
-    latest = current_user_ratings(ratings)
-    latest.repartition("user_id").sortWithinPartitions("user_id", "movie_id").write.mode(
-        "overwrite"
-    ).parquet(table_dir)
-    return ratings.sparkSession.read.parquet(table_dir)
+
+def refresh_movie_stats(
+    history: DataFrame, lines: DataFrame, films: DataFrame, table_dir: str, feed_dir: str, quarantine_dir: str, n_buckets: int = N_BUCKETS
+) -> DataFrame:
+    """Add a rating feed to the stored statistics of movies, and say how each movie in the feed moved.
+
+    The table keeps the history's and the feed's totals apart.  Which lines are counted is recorded in
+    ``feed_dir``, and the feed's totals are taken from there, so a line counts once however often the job
+    runs or stops.  Only buckets with a movie whose totals changed are written again.
+    """
+    write_table(rejected_rating_lines(lines), quarantine_dir)
+    parsed = parse_rating_lines(lines).withColumn("src_file", F.col("file")).drop("file")
+    counted = _append_new_lines(parsed, feed_dir)
+    parts = [
+        rating_sums(rows, "movie_id").select("movie_id", F.lit(part).alias("part"), "rating_sum", "n_ratings")
+        for part, rows in (("history", valid_ratings(history)), ("feed", counted))
+    ]
+    totals = parts[0].unionByName(parts[1])
+    stored = read_buckets(history.sparkSession, table_dir, totals.schema)
+    known = stored.select("movie_id", "part", "n_ratings")
+    changed = totals.join(known, ["movie_id", "part", "n_ratings"], "left_anti")
+    latest = F.max_by(F.struct("rating_sum", "n_ratings"), "n_ratings").alias("t")
+    update_buckets(
+        changed.select(*totals.columns), table_dir, "movie_id",
+        lambda rows: rows.groupBy("movie_id", "part").agg(latest).select("movie_id", "part", "t.*"), n_buckets,
+    )
+    stats = read_buckets(history.sparkSession, table_dir, totals.schema)
+    of = {part: F.when(F.col("part") == part, F.col("n_ratings")) for part in ("history", "feed")}
+    moved = stats.groupBy("movie_id").agg(
+        F.coalesce(F.max(of["history"]), F.lit(0)).cast("bigint").alias("n_before"),
+        F.max(F.when(F.col("part") == "history", F.col("rating_sum") / F.col("n_ratings"))).alias("avg_before"),
+        F.sum("n_ratings").alias("n_after"), (F.sum("rating_sum") / F.sum("n_ratings")).alias("avg_after"), F.max(of["feed"]).alias("_feed"),
+    ).where("_feed is not null")
+    return attach_titles(moved, films).select("movie_id", "title", "n_before", "avg_before", "n_after", "avg_after")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+REFRESH_MOVIE_STATS_SQL = (
+    f"WITH {_q.VALID}, {_q.LATEST_TITLES}, feed AS ({INGEST_RATING_LINES_SQL}), "
+    "old AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM valid GROUP BY 1), "
+    "new AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM feed GROUP BY 1) "
+    "SELECT new.movie_id, coalesce(title, 'MovieID_' || new.movie_id) AS title, coalesce(old.n, 0) AS n_before, "
+    "old.total / old.n AS avg_before, coalesce(old.n, 0) + new.n AS n_after, "
+    "(coalesce(old.total, 0) + new.total) / (coalesce(old.n, 0) + new.n) AS avg_after "
+    "FROM new LEFT JOIN old ON new.movie_id = old.movie_id LEFT JOIN titles ON new.movie_id = titles.movie_id"
+)

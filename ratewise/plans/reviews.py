@@ -9,14 +9,11 @@ token stream.
 
 from __future__ import annotations
 
-from unicodedata import normalize
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from ratewise.functions.text import clean_review_text, is_token, lower_label, review_token_array
+from ratewise.functions.text import clean_review_text, composed, is_token, lower_label, review_token_array
 from ratewise.operators.relational import (
     arg_max,
     broadcast_if_small,
@@ -209,12 +206,6 @@ def category_polarity_words(tokens: DataFrame, k: int = 5) -> DataFrame:
     return best.select("category", "polarity", "word", "n_positive", "n_negative", "score")
 
 
-@F.arrow_udf(StringType())
-def _composed(texts: pa.Array) -> pa.Array:
-    """Texts in Unicode's composed form (NFC), for which Spark has no function."""
-    return pa.array([text and normalize("NFC", text) for text in texts.to_pylist()], pa.string())
-
-
 def compound_words(reviews: DataFrame, stop_terms: DataFrame, min_count: int = 5) -> DataFrame:
     """Neighbouring tokens that occur ``min_count`` times or more, with how much more often than by chance.
 
@@ -222,7 +213,7 @@ def compound_words(reviews: DataFrame, stop_terms: DataFrame, min_count: int = 5
     pairs with one are left out, and so are pairs that are a stop phrase themselves.  The session
     needs a checkpoint folder: the pair counts are used several times.
     """
-    texts = reviews.where(F.col("review").isNotNull()).select("id", _composed(F.lower("review")).alias("review")).distinct()
+    texts = reviews.where(F.col("review").isNotNull()).select("id", composed(F.lower("review")).alias("review")).distinct()
     tokens = texts.select(F.filter(review_token_array("review"), is_token).alias("t"))
     n = F.greatest(F.size("t") - 1, F.lit(0))
     sides = tokens.select(F.slice("t", F.lit(1), n).alias("first"), F.slice("t", F.lit(2), n).alias("second"))
@@ -230,7 +221,7 @@ def compound_words(reviews: DataFrame, stop_terms: DataFrame, min_count: int = 5
     firsts = pairs.groupBy("first").agg(F.sum("freq").cast("double").alias("_l"))
     seconds = pairs.groupBy("second").agg(F.sum("freq").cast("double").alias("_r"))
     total = pairs.agg(F.sum("freq").cast("double").alias("_t"))
-    stops = broadcast_if_small(normalized_stopwords(stop_terms.select(_composed(F.lower("stopword")).alias("stopword"))))
+    stops = broadcast_if_small(normalized_stopwords(stop_terms.select(composed(F.lower("stopword")).alias("stopword"))))
     found = pairs.where(F.col("freq") >= min_count)
     for entry in (F.col("first"), F.col("second"), F.concat_ws(" ", "first", "second")):
         found = found.join(stops, entry == F.col("stopword"), "left_anti")
