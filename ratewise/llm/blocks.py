@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+#: Different words of this length on can be made up so that their sums agree, whatever the base.
+LONG_WORD = 512
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -60,12 +63,20 @@ class SpanHashes:
     def __init__(self, data: np.ndarray) -> None:
         n = len(data)
         _POWERS.reach(n + 1)
+        self._data = data
         self._sums = np.zeros(n + 1, _U64)
         np.cumsum(_BYTE_CODES[data] * _POWERS.up[:n], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * _POWERS.down[starts])
 
+    def of_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like ``of``, for spans that few are long of; those get a hash that no known words share."""
+        found = self.of(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            found[i] = int.from_bytes(blake2b(self._data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+        return found
+
     def windows(self, width: int) -> np.ndarray:
         """The hash of the ``width`` bytes from every position that has so many."""
         n = len(self._sums) - width

@@ -91,7 +91,7 @@ class Encoder:
             self.forget()
         starts = word_starts(block, list(self._special))
         ends = np.append(starts[1:], len(block.data))[: len(starts)]
-        hashes, first, which = np.unique(block.hashes.of(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, which = np.unique(block.hashes.of_words(starts, ends), return_index=True, return_inverse=True)
         data, known = block.data.tobytes(), self._known
         numbers = list(map(known.get, hashes.tolist()))
         for i, number in enumerate(numbers):

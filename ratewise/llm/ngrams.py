@@ -44,7 +44,7 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Also where each text's tokens begin.  ASCII letters are lower-cased.
     """
     lower = TextBlock(block.first_row, _LOWER[block.data], block.offsets)
-    words = lower.hashes.of(*lower.words)
+    words = lower.hashes.of_words(*lower.words)
     bounds = lower.word_bounds + np.arange(block.n_texts + 1)
     tokens = np.full(len(words) + block.n_texts, _END, np.uint64)
     tokens[np.arange(len(words)) + lower.word_texts] = words

@@ -130,7 +130,7 @@ def _judge_block(block: TextBlock, ratios: np.ndarray, min_score: float) -> list
 
 def _repeated_words(block: TextBlock) -> np.ndarray:
     """For each text, its words that lie in a five-word window found twice or more in that text."""
-    words = block.hashes.of(*block.words)
+    words = block.hashes.of_words(*block.words)
     n = len(words) - REPEAT_WINDOW + 1
     if n <= 0:
         return np.zeros(block.n_texts, np.int64)
@@ -157,7 +157,7 @@ def _repeated_lines(block: TextBlock) -> np.ndarray:
     some = np.searchsorted(block.words[0], ends) > first
     starts, ends = starts[some], ends[some]
     texts = np.searchsorted(block.offsets, starts, "right") - 1
-    keys = mix(block.hashes.of(starts, ends) + texts.astype(np.uint64))
+    keys = mix(block.hashes.of_words(starts, ends) + texts.astype(np.uint64))
     order = np.argsort(keys)
     again = order[1:][keys[order][1:] == keys[order][:-1]]
     return np.bincount(texts[again], minlength=block.n_texts)

@@ -86,10 +86,14 @@ def place_blocks(blocks: dict[tuple[int, int], int], n_old: int, capacities: lis
     for block, shard in placed.items():
         members[shard].add(block)
     for _ in range(len(blocks)):
-        full, empty = max(range(len(extra)), key=extra.__getitem__), min(range(len(extra)), key=extra.__getitem__)
-        gap = extra[full] - extra[empty]
-        fitting = [b for b in members[full] if 0 < blocks[b] < gap]
-        if not fitting:
+        empty = min(range(len(extra)), key=extra.__getitem__)
+        # A shard may be full of one block that is too large to move; then the next one gives.
+        for full in sorted(range(len(extra)), key=extra.__getitem__, reverse=True):
+            gap = extra[full] - extra[empty]
+            fitting = [b for b in members[full] if 0 < blocks[b] < gap]
+            if fitting:
+                break
+        else:
             break
         block = min(fitting, key=lambda b: (abs(gap - 2 * blocks[b]), b))
         members[full].remove(block)
@@ -134,7 +138,8 @@ def reshard(
 
     is_changed = F.col(old_shard).isin(sorted(changed))
     moved = old.where(is_changed).withColumn("_block", block).join(table.drop("_first"), [old_shard, "_block"]).drop("_block")
-    new = _written(moved, "shard").withColumn("rewritten", F.lit(True))
+    # Brought together by shard, so that the number of files doesn't grow with that of the tasks.
+    new = _written(moved.hint("rebalance", "shard"), "shard").withColumn("rewritten", F.lit(True))
     kept = old.where(~is_changed).withColumns({"shard": F.col(old_shard), "rewritten": F.lit(False)})
     found = new.unionByName(kept)
 

@@ -23,6 +23,8 @@ MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 #: Test items are compared in groups of about so many bytes of text; each group is sent to all workers.
 GROUP_BYTES = 8 << 20
+#: Pairs of equal windows that a worker holds at a time.
+PAIRS = 1 << 20
 
 #: The type of the result, for a given type of the items' ids.
 LEAKS = "array<struct<item_id {}, n_words int, n_covered int, coverage double>>"
@@ -38,7 +40,7 @@ class TestItems:
         self.ids = ids
         words, seeds, places = [], [], []
         for block in _word_blocks(pa.array(texts, pa.large_string())):
-            hashes = block.hashes.of(*block.words)
+            hashes = block.hashes.of_words(*block.words)
             for i in range(block.n_texts):
                 own = hashes[block.word_bounds[i] : block.word_bounds[i + 1]]
                 found = _windows(own)
@@ -120,46 +122,76 @@ def _search_block(
     block: TextBlock, items: TestItems, sieve: np.ndarray, min_coverage: float
 ) -> Iterator[tuple[int, int, int]]:
     """Row, item and covered words of each leak in a block."""
-    words = block.hashes.of(*block.words)
+    words = block.hashes.of_words(*block.words)
     seeds = _windows(words)
     at = np.flatnonzero(sieve[seeds >> np.uint64(64 - _SIEVE_BITS)])
     at = at[block.word_texts[at] == block.word_texts[at + MIN_MATCH - 1]]
     first = np.searchsorted(items.seeds, seeds[at])
     last = np.searchsorted(items.seeds, seeds[at], "right")
     at, first, last = (x[last > first] for x in (at, first, last))
+    longest = max((len(words) for words in items.words), default=0)
     for row in np.unique(block.word_texts[at]):
-        own = block.word_texts[at] == row if len(at) < 1000 else slice(*np.searchsorted(block.word_texts[at], [row, row + 1]))
-        counts = (last - first)[own]
-        seed = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        where = np.repeat(at[own] - block.word_bounds[row], counts)
-        for item in np.unique(items.places[seed, 0]):
-            some = items.places[seed, 0] == item
-            covered = _tile(items.places[seed[some], 1], where[some], len(items.words[item]), min_coverage)
+        own = slice(*np.searchsorted(block.word_texts[at], [row, row + 1]))
+        matches: dict[int, list[np.ndarray]] = {}
+        for item, found in _matches(items, at[own] - block.word_bounds[row], first[own], last[own], longest):
+            matches.setdefault(item, []).append(found)
+        for item, parts in matches.items():
+            covered = _tile(np.concatenate(parts, axis=1), len(items.words[item]), min_coverage)
             if covered:
-                yield block.first_row + int(row), int(item), covered
+                yield block.first_row + int(row), item, covered
 
 
-def _tile(item_at: np.ndarray, text_at: np.ndarray, n_words: int, min_coverage: float) -> int:
+def _matches(
+    items: TestItems, text_at: np.ndarray, first: np.ndarray, last: np.ndarray, longest: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Common word sequences of a text and each item: rows of length, place in the item and place in the text.
+
+    The text's windows at ``text_at`` equal the items' seeds from ``first`` to ``last``.  They are paired a
+    part of the text at a time.  Parts overlap by the longest item, so every sequence lies whole in one of
+    them; a piece of it that another part sees does no harm.
+    """
+    total = np.concatenate(([0], np.cumsum(last - first)))
+    begin = 0
+    while begin < len(text_at):
+        end = max(np.searchsorted(total, total[begin] + PAIRS), np.searchsorted(text_at, text_at[begin] + 2 * longest), begin + 1)
+        end = min(int(end), len(text_at))
+        counts = (last - first)[begin:end]
+        seed = np.repeat(first[begin:end] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        where, (item, item_at) = np.repeat(text_at[begin:end], counts), items.places[seed].T
+        # Windows that follow each other on one diagonal make up one longer match.
+        order = np.lexsort((item_at, where - item_at, item))
+        item, item_at, where = item[order], item_at[order], where[order]
+        breaks = (np.diff(item) != 0) | (np.diff(item_at) != 1) | (np.diff(where) != 1)
+        starts = np.flatnonzero(np.concatenate(([True], breaks)))
+        lengths = np.diff(np.append(starts, len(item))) + MIN_MATCH - 1
+        found = np.stack((lengths, item_at[starts], where[starts]))
+        edges = np.flatnonzero(np.diff(item[starts], prepend=-1))
+        for a, b in zip(edges, [*edges[1:], len(starts)]):
+            yield int(item[starts[a]]), found[:, a:b]
+        if end == len(text_at):
+            break
+        begin = max(int(np.searchsorted(text_at, text_at[end] - longest)), begin + 1)
+
+
+def _tile(matches: np.ndarray, n_words: int, min_coverage: float) -> int:
     """How many of an item's words the greedy tiles cover; 0 if under the wanted share.
 
-    The arguments are the places of equal windows in the item and in the text.
+    Longer matches go first, then those that begin earlier in the item, then in the text.
     """
-    reach = np.zeros(n_words, bool)
-    for k in range(MIN_MATCH):
-        reach[item_at + k] = True
-    if reach.sum() < min_coverage * n_words:
+    edges = np.zeros(n_words + 1, np.int64)
+    np.add.at(edges, matches[1], 1)
+    np.add.at(edges, matches[1] + matches[0], -1)
+    if np.count_nonzero(np.cumsum(edges[:-1])) < min_coverage * n_words:
         return 0
-    # Windows that follow each other on one diagonal make up one longer match.
-    order = np.lexsort((item_at, text_at - item_at))
-    item_at, text_at = item_at[order], text_at[order]
-    breaks = (np.diff(item_at) != 1) | (np.diff(text_at) != 1)
-    starts = np.flatnonzero(np.concatenate(([True], breaks)))
-    lengths = np.diff(np.append(starts, len(item_at))) + MIN_MATCH - 1
-    longest = [(-n, i, j) for n, i, j in zip(lengths.tolist(), item_at[starts].tolist(), text_at[starts].tolist())]
-    heapq.heapify(longest)
+    order = np.lexsort((matches[2], matches[1], -matches[0]))
+    whole = ((-int(n), int(i), int(j)) for n, i, j in (matches[:, k] for k in order))
+    following, cut = next(whole, None), []
     in_item, in_text = set(), set()
-    while longest:
-        n, i, j = heapq.heappop(longest)
+    while len(in_item) < n_words and (following or cut):
+        if cut and (following is None or cut[0] < following):
+            n, i, j = heapq.heappop(cut)
+        else:
+            (n, i, j), following = following, next(whole, None)
         free = [k for k in range(-n) if i + k not in in_item and j + k not in in_text]
         if len(free) == -n:
             in_item.update(range(i, i - n))
@@ -168,5 +200,5 @@ def _tile(item_at: np.ndarray, text_at: np.ndarray, n_words: int, min_coverage:
         # Part of the match is marked by now; what is left of it waits for its turn again.
         for run in np.split(free, np.flatnonzero(np.diff(free) != 1) + 1):
             if len(run) >= MIN_MATCH:
-                heapq.heappush(longest, (-len(run), i + int(run[0]), j + int(run[0])))
+                heapq.heappush(cut, (-len(run), i + int(run[0]), j + int(run[0])))
     return len(in_item) if len(in_item) >= min_coverage * n_words else 0

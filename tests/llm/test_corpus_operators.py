@@ -151,3 +151,24 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(found) == set(range(39)) and found[20].text == texts[20]
+
+
+def test_one_giant_block_leaves_the_other_shards_even():
+    rng = random.Random(1)
+    blocks = {(i % 4, i): rng.randrange(50, 150) for i in range(300)} | {(1, 999): 20_000}
+    placed = sharding.place_blocks(blocks, 4, sharding.equal_capacities(sum(blocks.values()), 10))
+    sizes = sorted(sum(n for b, n in blocks.items() if placed[b] == shard) for shard in range(10))
+    assert set(placed) == set(blocks) and sizes[-1] == 20_000 and sizes[-2] - sizes[0] < 150
+
+
+def test_long_words_made_to_share_a_sum_are_told_apart():
+    from ratewise.llm.blocks import SpanHashes
+
+    word = "a"
+    for _ in range(12):
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    data = np.frombuffer((word + other).encode(), np.uint8)
+    starts, ends = np.array([0, len(word)]), np.array([len(word), 2 * len(word)])
+    assert len(set(SpanHashes(data).of(starts, ends).tolist())) == 1
+    assert len(set(SpanHashes(data).of_words(starts, ends).tolist())) == 2
