@@ -45,13 +45,15 @@ def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang",
         order = Window.partitionBy(*group).orderBy("hash", "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS).drop("place")
     chosen = F.broadcast(chosen.drop("hash"))
-    # Long texts give no more than the dictionary can hold.
+    # Long lines are cut, so that each language has pieces that fit its dictionary.
     pieces = F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{LINE_CHARACTERS}}}"), F.lit(0))
-    lines = rows.join(chosen, ["doc_id", "lang"]).select("lang", F.explode(pieces).alias("line"))
-    spread = Window.partitionBy("lang").orderBy(F.xxhash64("line"), "line")
-    filled = lines.distinct().withColumn("bytes", F.sum(F.octet_length("line") + 1).over(spread))
+    filled = rows.join(chosen, ["doc_id", "lang"]).select("lang", F.explode(pieces).alias("line")).distinct()
+    # What fits the dictionary also fits it within its part, so few lines of a common language meet in one task.
+    for group in (["lang", F.pmod(F.xxhash64("line"), F.lit(LANGUAGE_PARTS))], ["lang"]):
+        spread = Window.partitionBy(*group).orderBy(F.xxhash64("line"), "line")
+        filled = filled.withColumn("bytes", F.sum(F.octet_length("line") + 1).over(spread)).where(F.col("bytes") <= DICTIONARY_BYTES)
     found: dict[str, list[str]] = {}
-    for row in filled.where(F.col("bytes") <= DICTIONARY_BYTES).orderBy("lang", "bytes").collect():
+    for row in filled.orderBy("lang", "bytes").collect():
         found.setdefault(row.lang, []).append(row.line)
     return {name: _letters("\n".join(some)) for name, some in found.items()}
 

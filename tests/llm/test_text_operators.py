@@ -218,12 +218,53 @@ APACHE = """# Copyright 2020 Some Name
 #
 #     http://www.apache.org/licenses/LICENSE-2.0
 """
+LGPL = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+ISC = """Copyright (c) 2020 Some Name
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES.
+"""
+CC0 = """2. Waiver. To the greatest extent permitted by, but not in contravention
+of, applicable law, Affirmer hereby overtly, fully, permanently,
+irrevocably and unconditionally waives, abandons, and surrenders all of
+Affirmer's Copyright and Related Rights and associated claims and causes
+of action, whether now known or unknown (including existing as well as
+future claims and causes of action), in the Work (i) in all territories
+worldwide, (ii) for the maximum duration provided by applicable law or
+treaty (including future time extensions), (iii) in any current or future
+medium and for any number of copies, and (iv) for any purpose whatsoever,
+including without limitation commercial, advertising or promotional
+purposes (the "Waiver"). Affirmer makes the Waiver for the benefit of each
+"""
+CC_BY_SA = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."
+
+
+def test_callers_can_add_licences(spark):
+    docs = spark.createDataFrame([(1, "Use it as you like! Really."), (2, "Use it.")], "doc_id long, text string")
+    added = [*licenses.SENTENCES, ("own", "use it as you like")], [("Own", ["own"]), *licenses.RULES]
+    assert [(r.doc_id, r.licenses) for r in licenses.scan_licenses(docs, "text", "doc_id", *added).collect()] == [(1, ["Own"])]
 
 
 def test_licences_are_found_in_their_original_wrapped_texts(spark):
     texts = [
         (MIT.format(gap="\n"), "MIT"), (MIT.format(gap=""), "MIT"), (MIT.format(gap="\n").replace("\n", "\r\n"), "MIT"),
         (GPL_3, "GPL-3.0-or-later"), (GPL_2, "GPL-2.0-or-later"), (BSD, "BSD-2-Clause"), (APACHE, "Apache-2.0"),
+        (LGPL, "LGPL-2.1-or-later"), (GPL_3.replace("General", "Lesser General"), "LGPL-3.0-or-later"), (MPL, "MPL-2.0"), (ISC, "ISC"),
+        (GPL_3.replace("General", "Affero General"), "AGPL-3.0-or-later"), (CC0, "CC0-1.0"), (CC_BY_SA, "CC-BY-SA-4.0"),
         *((BSD + BSD_NAMES.format(name), "BSD-3-Clause") for name in ("the copyright holder", "Some Name", "Some Inc.")),
     ]
     rows = [(i, text) for i, (text, _) in enumerate(texts)]
