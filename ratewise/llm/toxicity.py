@@ -31,10 +31,10 @@ ERRORS = 1.5
 LEAST_INPUT = 0.2
 USUAL_TERMS = 25
 #: Different terms of labelled texts, counted once for each text, that the fit holds.  Beyond, a part of the texts is picked.
-FITTED_TERMS = 8_000_000
+FITTED_TERMS = 3_000_000
 #: Steps of the fit, and the texts that each step looks at.
 STEPS = 150
-TEXTS_PER_STEP = 2048
+TEXTS_PER_STEP = 1024
 
 
 @dataclass
@@ -51,7 +51,7 @@ class ToxicityModel:
         """How much each term counts in its text."""
         least = LEAST_INPUT * np.sqrt(USUAL_TERMS / np.maximum(np.bincount(rows, minlength=n), 1))
         strengths = self.strengths[terms]
-        return np.where(strengths < 0, -1, 1) * np.maximum(np.abs(strengths), least[rows])
+        return np.copysign(np.maximum(np.abs(strengths), least.astype(np.float32)[rows]), strengths)
 
     def score(self, rows: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
         """The probability for each of ``n`` texts; ``rows`` and ``terms`` list their different terms."""
@@ -98,12 +98,12 @@ def learn_toxicity(sample: DataFrame, text: str = "text", toxic: str = "toxic")
     n_terms = found.agg(F.sum(F.size("terms"))).first()[0] or 0
     if n_terms > FITTED_TERMS:
         found = found.where(F.pmod(F.xxhash64("terms"), F.lit(n_terms)) < FITTED_TERMS)
-    found = found.toPandas()
-    labels = found["toxic"].to_numpy(np.float64)
-    sizes = found["terms"].map(len).to_numpy(np.int64)
-    terms = np.concatenate([*found["terms"], np.zeros(0, np.int64)]).astype(np.int64)
-    owners = np.repeat(np.arange(len(labels)), sizes)
-    return _fit(labels, owners, terms)
+    found = found.toArrow().combine_chunks()
+    if not found.num_rows:
+        return _fit(np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32))
+    lists = found.column("terms").chunk(0)
+    owners = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    return _fit(found.column("toxic").to_numpy().astype(np.float64), owners, lists.flatten().to_numpy())
 
 
 def _fit(labels: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> ToxicityModel:
@@ -112,7 +112,7 @@ def _fit(labels: np.ndarray, owners: np.ndarray, terms: np.ndarray) -> ToxicityM
     toxic = np.bincount(terms, labels[owners], minlength=1 << TERM_BITS)
     expected = (seen + PRIOR) * share
     ratio = np.log((toxic + PRIOR * share) / expected)
-    strengths = np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS / np.sqrt(expected), 0)
+    strengths = (np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS / np.sqrt(expected), 0)).astype(np.float32)
     known = np.flatnonzero(seen)
     places = np.full(1 << TERM_BITS, -1, np.int32)
     places[known] = np.arange(len(known))
@@ -130,7 +130,7 @@ def _descend(model: ToxicityModel, labels: np.ndarray, owners: np.ndarray, place
     edges = np.append(np.arange(0, len(labels), TEXTS_PER_STEP), len(labels))
     bounds = np.searchsorted(owners, edges)
     every = labels, owners, place, x
-    values = np.concatenate(([model.bias], model.weights, model.factors.T.ravel()))
+    values = np.concatenate(([model.bias], model.weights, model.factors.T.ravel())).astype(np.float32)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         part = step % (len(edges) - 1)
@@ -146,7 +146,7 @@ def _descend(model: ToxicityModel, labels: np.ndarray, owners: np.ndarray, place
         error = 1 / (1 + np.exp(-np.clip(total, -500, 500))) - labels
         slope = [np.array([error.sum()]), np.bincount(place, error[owners] * x, k)]
         slope += [np.bincount(place, error[owners] * x * (s[owners] - p), k) for s, p in zip(sums, parts)]
-        slope = np.concatenate(slope) / n + 1e-4 * values
+        slope = np.concatenate(slope, dtype=np.float32, casting="same_kind") / n + 1e-4 * values
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         values = values - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
