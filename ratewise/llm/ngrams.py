@@ -1,41 +1,49 @@
 """Language-model scores from a Bloom filter that holds quantised n-gram counts.
 
 A count n is kept as its binary order of magnitude: the n-gram is put into the filter once for each level
-up to that.  To read a count, levels are probed until one is missing.  The filter holds every n-gram and
-grows with the corpus, so its segments go to the workers in groups of bounded size, with one pass over the
-texts for each group.  Probabilities of words and of pairs are mixed from the counts read.
+up to that.  To read a count, levels are probed until one is missing.  Probabilities of words and of pairs
+are mixed from the counts read.  The plain unigram score beside it uses exact counts of words.
 
-The plain unigram score beside it uses exact counts.  Frequent words' counts go to the workers, in a table
-of bounded size; the occurrences of all other words are joined with their counts.
+The model holds every n-gram and grows with the corpus, so it is cut into parts of bounded size, by a hash
+of the n-gram.  A small model is broadcast whole.  Of a larger one, no worker could hold all parts: there the
+different n-grams of each block of texts are sent to the parts, probed where those lie, and the levels read
+go back to the texts.  That takes the same few shuffles at any size, and both ways give the same scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from ratewise.llm.blocks import TextBlock, mix, text_blocks
 from ratewise.llm.shared import stored
 
-#: Size of the segments that workers hold at once, and the filter's bits for each entry.
-GROUP_BYTES = 64 << 20
+#: Bytes of text for each part of the model.
+PART_TEXT_BYTES = 8 << 20
+#: Size up to which a whole model is sent to every worker.
+BROADCAST_BYTES = 16 << 20
+#: The filter's bits for each entry, and those probed.
 BITS_PER_ENTRY = 12
-#: Words whose exact counts every worker holds.
-FREQUENT_WORDS = 500_000
+PROBES = 4
 #: The share of the pair estimate in a probability.
 PAIR_WEIGHT = 0.2
-#: Distinct n-grams that a worker counts before it passes them on.
-COUNTED_AT_ONCE = 1 << 19
+#: N-grams that a worker counts before it passes them on.
+COUNTED_AT_ONCE = 1 << 20
 
-_SEGMENT_BITS = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _START, _END = np.uint64(1), np.uint64(2)
+#: Pairs travel as the upper 40 bits of their hash; within a part that tells them apart.
+_PAIR_BYTES = 5
 
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,52 +61,119 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, mix(before * np.uint64(3) + tokens), bounds
 
 
-def count_ngrams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``size, key, n`` for every word (size 1) and pair (size 2) of all texts, with exact counts."""
+# N-grams on their way to the parts of the model
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+
+@dataclass
+class Dealt:
+    """Different words and pairs in the order of their parts; ``word_ends`` and ``pair_ends`` end each part's."""
+
+    parts: np.ndarray
+    words: np.ndarray
+    word_order: np.ndarray
+    word_ends: np.ndarray
+    pairs: np.ndarray
+    pair_order: np.ndarray
+    pair_ends: np.ndarray
+
+
+def _deal(words: np.ndarray, pairs: np.ndarray, n_parts: int) -> Dealt:
+    word_part, pair_part = words % np.uint64(n_parts), pairs % np.uint64(n_parts)
+    by_word, by_pair = np.argsort(word_part, kind="stable"), np.argsort(pair_part, kind="stable")
+    parts = np.union1d(word_part, pair_part)
+    return Dealt(
+        parts.astype(np.int32),
+        words[by_word], by_word, np.searchsorted(word_part[by_word], parts, "right"),
+        pairs[by_pair] >> np.uint64(64 - 8 * _PAIR_BYTES), by_pair, np.searchsorted(pair_part[by_pair], parts, "right"),
+    )
+
+
+def _pieces(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for the bytes of ``values`` up to each end."""
+    width = values.itemsize if values.ndim == 1 else values.shape[1]
+    offsets = (np.concatenate(([0], ends)) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _joined(column: pa.Array, kind: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values of neighbouring rows as one array, and where each row's end in it."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    if offsets[0] == offsets[-1]:
+        return np.zeros(0, kind), np.zeros(len(column), np.int64)
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+    return values.view(kind), (offsets[1:] - offsets[0]) // np.dtype(kind).itemsize
+
+
+def _short(pairs: np.ndarray) -> np.ndarray:
+    return pairs.view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
+
+
+def _long(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, ends = _joined(column)
+    pairs = np.zeros((len(data) // _PAIR_BYTES, 8), np.uint8)
+    pairs[:, :_PAIR_BYTES] = data.reshape(-1, _PAIR_BYTES)
+    return pairs.view(np.uint64).ravel(), ends // _PAIR_BYTES
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Rows that agree in the first column, by which they arrive sorted, in one or more pieces."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                tokens, pairs, _ = _tokens(block)
-                for size, keys in ((1, tokens), (2, pairs)):
-                    own = waiting[size - 1]
-                    own.append(np.unique(keys, return_counts=True))
-                    if sum(len(k) for k, _ in own) > COUNTED_AT_ONCE:
-                        yield _merged(size, own)
-                        own.clear()
-        for size in (1, 2):
-            if waiting[size - 1]:
-                yield _merged(size, waiting[size - 1])
+            keys = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+            yield from ((int(keys[a]), batch.slice(a, b - a)) for a, b in zip(edges, edges[1:]) if b > a)
+
+    for key, found in groupby(pieces(), itemgetter(0)):
+        yield key, map(itemgetter(1), found)
+
+
+# The model
 
-    counted = texts.select(F.col(text).cast("string")).mapInArrow(count, "size int, key long, n long")
-    return counted.groupBy("size", "key").agg(F.sum("n").alias("n"))
 
+class _Tally:
+    """Counts of keys, added up whenever many wait."""
 
-def _merged(size: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
-    sizes = np.full(len(keys), size, np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(sizes), pa.array(keys.view(np.int64)), pa.array(n)], ["size", "key", "n"])
+    def __init__(self) -> None:
+        self.keys, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self._waiting.append((keys, n))
+        self.size += len(keys)
+        if self.size > 2 * len(self.keys) + COUNTED_AT_ONCE:
+            self.merge()
+
+    def merge(self) -> None:
+        parts = [(self.keys, self.n), *self._waiting]
+        self.keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        self.n = np.bincount(place, np.concatenate([n for _, n in parts]), len(self.keys)).astype(np.int64)
+        self._waiting, self.size = [], len(self.keys)
 
 
 @dataclass
-class FilterGroup:
-    """The bits of neighbouring segments, from ``first`` on; an n-gram's entries all lie in one segment."""
+class ModelPart:
+    """A filter with the levels of some words and pairs, and the exact counts of those words, which are sorted."""
 
     bits: np.ndarray
-    first: int
-    n_segments: int
+    words: np.ndarray
+    counts: np.ndarray
+
+    def exact(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.counts[at], 0)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level of each key, 0 for those that aren't in these segments."""
+        """The highest level of each key up to which none is missing; 0 for unknown keys."""
         levels = np.zeros(len(keys), np.uint8)
-        segments = (keys % np.uint64(self.n_segments)).astype(np.int64) - self.first
-        alive, level = np.flatnonzero((segments >= 0) & (segments < 8 * len(self.bits) // _SEGMENT_BITS)), 1
+        alive, level = np.arange(len(keys) if len(self.bits) else 0), 1
         while len(alive):
             found = np.ones(len(alive), bool)
-            for at in _places(keys[alive], level, self.n_segments):
-                at -= self.first * _SEGMENT_BITS
+            for at in _places(keys[alive], level, 8 * len(self.bits)):
                 found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
             alive = alive[found]
             levels[alive] = level
@@ -106,140 +181,110 @@ class FilterGroup:
         return levels
 
 
-@dataclass
-class CountFilter:
-    """``segments`` has the bits of each segment that isn't empty, by its number."""
+_NO_PART = ModelPart(np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
-    segments: DataFrame
-    n_segments: int
 
-    def groups(self) -> Iterator[FilterGroup]:
-        """All segments, as many at a time as ``GROUP_BYTES`` hold."""
-        size = _SEGMENT_BITS // 8
-        step = max(GROUP_BYTES // size, 1)
-        for first in range(0, self.n_segments, step):
-            last = min(first + step, self.n_segments)
-            bits = np.zeros((last - first) * size, np.uint8)
-            for row in self.segments.where(F.col("segment").between(first, last - 1)).toLocalIterator():
-                at = (row.segment - first) * size
-                bits[at : at + size] = np.frombuffer(row.bits, np.uint8)
-            yield FilterGroup(bits, first, self.n_segments)
+def _places(keys: np.ndarray, level: int | np.ndarray, n_bits: int) -> Iterator[np.ndarray]:
+    """The bits of each key's entry at a level."""
+    mixed = mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
+    first, step = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
+    for i in range(PROBES):
+        yield ((first + np.uint64(i) * step) % np.uint64(n_bits)).astype(np.int64)
 
 
-def _count(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that have this order of magnitude."""
-    return np.where(levels > 0, 1.5 * np.exp2(levels - 1.0) - 0.5, 0.0)
-
-
-def _places(keys: np.ndarray, level: int | np.ndarray, n_segments: int) -> Iterator[np.ndarray]:
-    """The three bits of each key's entry at a level."""
-    base = (keys % np.uint64(n_segments)).astype(np.int64) * _SEGMENT_BITS
-    mixed = mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    for shift in (0, 20, 40):
-        yield base + ((mixed >> np.uint64(shift)) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64)
+def _filled(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The bytes of a filter with each key at every level up to that of its count."""
+    levels = np.frexp(n.astype(np.float64))[1].astype(np.int64)
+    entries = np.repeat(keys, levels)
+    level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+    bits = np.zeros(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, bool)
+    for at in _places(entries, level, len(bits)):
+        bits[at] = True
+    return np.packbits(bits, bitorder="little")
 
 
 @dataclass
 class NgramModel:
-    """``counts`` has the exact counts of all words; ``frequent`` and ``frequent_n`` those sent to workers."""
+    """``parts`` has one row for each part that isn't empty; ``size`` is the bytes of all."""
 
-    filter: CountFilter
-    counts: DataFrame
-    frequent: np.ndarray
-    frequent_n: np.ndarray
+    parts: DataFrame
+    n_parts: int
+    size: int
     n_tokens: int
     n_words: int
     n_texts: int
 
 
 def learn_ngrams(texts: DataFrame, text: str = "text") -> NgramModel:
-    """Count the n-grams of all texts and fill the filter."""
-    counts = stored(count_ngrams(texts, text))
-    # One row for each different count.
-    sizes = counts.groupBy("size", "n").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n", ascending=False)
-    words = sizes[sizes["size"] == 1]
-    levels = np.floor(np.log2(sizes["n"].to_numpy(np.float64))) + 1
-    n_entries = int((levels * sizes["rows"].to_numpy()).sum())
-    n_segments = max(-(-n_entries * BITS_PER_ENTRY // _SEGMENT_BITS), 1)
-
-    # Keys are unsigned numbers, which Spark reads as signed ones.
-    wrapped = F.when(F.col("key") < 0, (1 << 64) % n_segments).otherwise(0)
-    segment = F.pmod(F.pmod("key", F.lit(n_segments)) + wrapped, F.lit(n_segments)).cast("int")
-    rows = counts.select("key", "n", segment.alias("segment"))
-    filled = rows.repartition("segment").sortWithinPartitions("segment").mapInArrow(
-        lambda batches: _fill(batches, n_segments), "segment int, bits binary"
-    )
-
-    single = counts.where("size = 1").select("key", "n")
-    known = _least_count(words["n"].to_numpy(), np.cumsum(words["rows"].to_numpy()), FREQUENT_WORDS)
-    frequent = single.where(F.col("n") >= known).toPandas()
-    keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    n_tokens = int((words["n"] * words["rows"]).sum())
-    ends = frequent["n"].to_numpy(np.int64)[order][keys[order] == _END]
-    return NgramModel(
-        CountFilter(stored(filled), n_segments), single, keys[order], frequent["n"].to_numpy(np.int64)[order],
-        n_tokens, int(words["rows"].sum()), int(ends.sum()),
-    )
-
-
-def _least_count(counts: np.ndarray, total: np.ndarray, room: int) -> int:
-    """The smallest of falling ``counts`` up to which the running ``total`` fits the room."""
-    fits = counts[total <= room]
-    return int(fits[-1]) if len(fits) else int(counts.max(initial=0)) + 1
-
-
-def _fill(batches: Iterator[pa.RecordBatch], n_segments: int) -> Iterator[pa.RecordBatch]:
-    """Set the bits of each segment; rows arrive sorted by segment."""
-    current, bits = None, np.zeros(0, bool)
-    for batch in batches:
-        segments = batch.column(2).to_numpy()
-        keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-        edges = np.flatnonzero(np.diff(segments, prepend=-1))
-        for a, b in zip(edges, [*edges[1:], len(segments)]):
-            if segments[a] != current:
-                if current is not None:
-                    yield _segment(current, bits)
-                current, bits = int(segments[a]), np.zeros(_SEGMENT_BITS, bool)
-            levels = np.floor(np.log2(n[a:b])).astype(np.int64) + 1
-            own = np.repeat(keys[a:b], levels)
-            level = np.arange(len(own)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            for at in _places(own, level, n_segments):
-                bits[at - current * _SEGMENT_BITS] = True
-    if current is not None:
-        yield _segment(current, bits)
-
-
-def _segment(number: int, bits: np.ndarray) -> pa.RecordBatch:
-    packed = np.packbits(bits, bitorder="little").tobytes()
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([packed])], ["segment", "bits"])
-
-
-def _levels(group: FilterGroup, words: np.ndarray, word: np.ndarray, pairs: np.ndarray, known: pa.Array) -> np.ndarray:
-    """The levels of every token and of its pair, from this group and from those ``known`` before."""
-    found = np.stack((group.levels(words)[word], group.levels(pairs)), axis=1)
-    if known.null_count:
-        return found
-    return np.maximum(found, np.frombuffer(b"".join(known.to_pylist()), np.uint8).reshape(-1, 2))
-
-
-def _look_up(group: FilterGroup, text: Column, known: Column) -> Column:
-    """Two bytes for each token of a text: its level and that of its pair, as far as looked up."""
+    """Count the words and pairs of all texts and keep them in the parts of a model.
 
-    @F.arrow_udf("binary")
-    def look_up(texts: pa.Array, known: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for block in text_blocks(texts):
-            tokens, pairs, bounds = _tokens(block)
-            levels = _levels(group, *np.unique(tokens, return_inverse=True), pairs, known[block.first_row :][: block.n_texts])
-            buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(levels.tobytes())]
-            parts.append(pa.Array.from_buffers(pa.binary(), block.n_texts, buffers))
-        return pa.concat_arrays(parts)
+    A null text counts as empty and has one token, its end; repeated rows count each time.
+    """
+    texts = texts.select(F.col(text).cast("string").alias("text"))
+    given = texts.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size")).first()
+    n_parts = max(-(-(given.size or 0) // PART_TEXT_BYTES), 1)
+
+    def passed_on(words: _Tally, pairs: _Tally) -> pa.RecordBatch:
+        words.merge()
+        pairs.merge()
+        dealt = _deal(words.keys, pairs.keys, n_parts)
+        return pa.RecordBatch.from_pydict({
+            "part": dealt.parts,
+            "words": _pieces(dealt.words, dealt.word_ends), "word_n": _pieces(words.n[dealt.word_order], dealt.word_ends),
+            "pairs": _pieces(_short(dealt.pairs), dealt.pair_ends), "pair_n": _pieces(pairs.n[dealt.pair_order], dealt.pair_ends),
+        })
 
-    return look_up.asNondeterministic()(text, known)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = _Tally(), _Tally()
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                tokens, both, _ = _tokens(block)
+                words.add(*np.unique(tokens, return_counts=True))
+                pairs.add(*np.unique(both, return_counts=True))
+                if words.size + pairs.size > COUNTED_AT_ONCE:
+                    yield passed_on(words, pairs)
+                    words, pairs = _Tally(), _Tally()
+        if words.size:
+            yield passed_on(words, pairs)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, pieces in _runs(batches):
+            words, pairs = _Tally(), _Tally()
+            for piece in pieces:
+                words.add(_joined(piece["words"], np.uint64)[0], _joined(piece["word_n"], np.int64)[0])
+                pairs.add(_long(piece["pairs"])[0], _joined(piece["pair_n"], np.int64)[0])
+            words.merge()
+            pairs.merge()
+            bits = _filled(np.concatenate((words.keys, pairs.keys)), np.concatenate((words.n, pairs.n)))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "bits": [bits.tobytes()],
+                "words": [words.keys.tobytes()], "counts": [words.n.tobytes()],
+                "n_words": [len(words.keys)], "n_tokens": [int(words.n.sum())],
+            })
+
+    counted = texts.mapInArrow(count, "part int, words binary, word_n binary, pairs binary, pair_n binary")
+    parts = stored(counted.repartition("part").sortWithinPartitions("part").mapInArrow(
+        fill, "part int, bits binary, words binary, counts binary, n_words long, n_tokens long"
+    ))
+    size = F.octet_length("bits") + F.octet_length("words") + F.octet_length("counts")
+    found = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (size, "n_tokens", "n_words"))).first()
+    return NgramModel(parts, n_parts, *map(int, found), given.n)
+
+
+# Scores
+
+
+def _block_keys(block: TextBlock, n_parts: int) -> tuple[Dealt, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's different n-grams, each token's word and pair among them, and where each text's tokens begin."""
+    tokens, both, bounds = _tokens(block)
+    (words, word), (pairs, pair) = (np.unique(keys, return_inverse=True) for keys in (tokens, both))
+    dealt = _deal(words, pairs, n_parts)
+    return dealt, np.argsort(dealt.word_order)[word], np.argsort(dealt.pair_order)[pair], bounds
 
 
-_SCORES = "struct<n_tokens long, n_known long, base_score double, score double, rest array<long>>"
+def _count(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have this order of magnitude."""
+    return np.where(levels > 0, 1.5 * np.exp2(levels - 1.0) - 0.5, 0.0)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
@@ -249,59 +294,101 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
     add-one smoothed exact word counts, and ``n_known`` the tokens that the model has seen.  A null text
     counts as empty and has one token, its end.
     """
-    frequent, frequent_n = model.frequent, model.frequent_n
-    total, n_texts = model.n_tokens + model.n_words + 1, model.n_texts
+    n_parts, n_texts, total = model.n_parts, model.n_texts, model.n_tokens + model.n_words + 1
     others = [F.col(f"`{name}`") for name in docs.columns if name != text]
-    rows = docs.select(F.struct(*others).alias("_doc"), F.col(text).alias("_text"), F.lit(None).cast("binary").alias("_levels"))
-    groups = model.filter.groups()
-    group = next(groups)
-    for following in groups:
-        rows = stored(rows.withColumn("_levels", _look_up(group, F.col("_text"), F.col("_levels"))))
-        group = following
-
-    @F.arrow_udf(_SCORES)
-    def score(texts: pa.Array, known: pa.Array) -> pa.Array:
-        parts = []
-        for block in text_blocks(texts):
-            tokens, pairs, bounds = _tokens(block)
-            words, word = np.unique(tokens, return_inverse=True)
-            read, both = map(_count, _levels(group, words, word, pairs, known[block.first_row :][: block.n_texts]).T)
-            before = np.concatenate(([0.0], read[:-1]))
-            before[bounds[:-1]] = n_texts
-            pair = np.where(before > 0, both / np.maximum(np.maximum(before, both), 1), 0)
-            chance = np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * (read + 1) / total)
-            at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-            seen = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
-            exact = np.where(seen, np.log10((frequent_n[at] + 1) / total), 0.0) if len(frequent) else np.zeros(len(words))
-            rest = ~seen[word]
-            ends = np.concatenate(([0], np.cumsum(rest)))[bounds]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rest].view(np.int64)))
-            sums = [_sum(x, bounds) for x in (seen[word].astype(np.int64), exact[word], chance)]
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(bounds)), *map(pa.array, sums), lists], ["n_tokens", "n_known", "base_score", "score", "rest"]
-            ))
-        return pa.concat_arrays(parts) if parts else pa.array([], _SCORE_TYPE)
-
-    scores = score.asNondeterministic()(F.col("_text"), F.col("_levels"))
-    scored = stored(rows.select(F.monotonically_increasing_id().alias("_row"), "_doc", scores.alias("_s")))
-    rare = scored.select("_row", F.explode("_s.rest").alias("key")).join(model.counts, "key", "left")
-    more = rare.groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total))).alias("_base")
-    )
-    return scored.join(more, "_row", "left").select(
-        "_doc.*",
-        F.col("_s.n_tokens").alias("n_tokens"),
-        (F.col("_s.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("_s.base_score") + F.coalesce("_base", F.lit(0.0))).alias("base_score"),
-        F.col("_s.score").alias("score"),
-    )
-
-
-_SCORE_TYPE = pa.struct(
-    [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("rest", pa.list_(pa.int64()))]
-)
-
+    rows = docs.select(F.struct(*others).alias("doc"), F.col(text).cast("string").alias("text"))
+    scored = StructType().add("doc", rows.schema["doc"].dataType)
+    scored = scored.add("n_tokens", LongType()).add("n_known", LongType()).add("base_score", DoubleType()).add("score", DoubleType())
+
+    def scores(doc: pa.Array, keys: tuple, n: np.ndarray, word_levels: np.ndarray, pair_levels: np.ndarray) -> pa.RecordBatch:
+        _, word, pair, bounds = keys
+        n, read, both = n[word], _count(word_levels)[word], _count(pair_levels)[pair]
+        before = np.concatenate(([0.0], read[:-1]))
+        before[bounds[:-1]] = n_texts
+        follows = np.where(before > 0, both / np.maximum(np.maximum(before, both), 1), 0)
+        chance = np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * (read + 1) / total)
+        known, base, score = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), np.log10((n + 1) / total), chance))
+        columns = {"doc": doc, "n_tokens": np.diff(bounds), "n_known": known, "base_score": base, "score": score}
+        return pa.RecordBatch.from_pydict(columns)
+
+    if model.size <= BROADCAST_BYTES:
+        held = {
+            row.part: ModelPart(np.frombuffer(row.bits, np.uint8), np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64))
+            for row in model.parts.toLocalIterator()
+        }
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in text_blocks(batch["text"]):
+                    keys = _block_keys(block, n_parts)
+                    dealt, read = keys[0], []
+                    words, pairs = np.split(dealt.words, dealt.word_ends), np.split(dealt.pairs, dealt.pair_ends)
+                    for number, own, both in zip(dealt.parts.tolist(), words, pairs):
+                        part = held.get(number, _NO_PART)
+                        read.append((part.exact(own), part.levels(own), part.levels(both)))
+                    yield scores(batch["doc"].slice(block.first_row, block.n_texts), keys, *map(np.concatenate, zip(*read)))
+
+        found = rows.mapInArrow(probe, scored)
+    else:
+        found = _sent_to_parts(rows, model).mapInArrow(lambda batches: _with_answers(batches, n_parts, scores), scored)
+    return found.select("doc.*", "n_tokens", "n_known", "base_score", "score")
+
+
+def _sent_to_parts(rows: DataFrame, model: NgramModel) -> DataFrame:
+    """Blocks of texts, each followed by what the parts of the model say of its n-grams, in the order of the parts."""
+    n_parts = model.n_parts
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            bounds = [block.first_row for block in text_blocks(batch["text"])] + [batch.num_rows]
+            values = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
+            docs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+            yield pa.RecordBatch.from_pydict({"block": np.arange(len(docs)) + number, "docs": docs})
+            number += len(docs)
 
-def _sum(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums between bounds; every part has at least one value."""
-    return np.add.reduceat(values, bounds[:-1]) if len(bounds) > 1 else values[:0]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts in zip(batch["block"], batch["texts"]):
+                dealt = _block_keys(_as_block(texts.values), n_parts)[0]
+                yield pa.RecordBatch.from_pydict({
+                    "part": dealt.parts, "block": np.full(len(dealt.parts), number.as_py()),
+                    "words": _pieces(dealt.words, dealt.word_ends), "pairs": _pieces(_short(dealt.pairs), dealt.pair_ends),
+                })
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, pieces in _runs(batches):
+            part = _NO_PART
+            for piece in pieces:
+                if not piece["block"][0].is_valid:
+                    bits, words, counts = (_joined(piece[c][:1], k)[0] for c, k in (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64)))
+                    part, piece = ModelPart(bits.copy(), words.copy(), counts.copy()), piece.slice(1)
+                if not piece.num_rows:
+                    continue
+                (words, word_ends), (pairs, pair_ends) = _joined(piece["words"], np.uint64), _long(piece["pairs"])
+                yield pa.RecordBatch.from_pydict({
+                    "block": piece["block"], "part": np.full(piece.num_rows, number, np.int32),
+                    "n": _pieces(part.exact(words), word_ends),
+                    "word_levels": _pieces(part.levels(words), word_ends), "pair_levels": _pieces(part.levels(pairs), pair_ends),
+                })
+
+    packed = stored(rows.mapInArrow(pack, StructType().add("block", LongType()).add("docs", ArrayType(rows.schema))))
+    asked = packed.select("block", F.col("docs.text").alias("texts")).mapInArrow(ask, "part int, block long, words binary, pairs binary")
+    held = model.parts.select("part", F.lit(None).cast("long").alias("block"), "words", "bits", "counts")
+    met = asked.unionByName(held, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.asc_nulls_first("block"))
+    answers = met.mapInArrow(answer, "block long, part int, n binary, word_levels binary, pair_levels binary")
+    texts = packed.select("block", F.lit(-1).alias("part"), "docs")
+    return texts.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "part")
+
+
+def _as_block(texts: pa.Array) -> TextBlock:
+    return next(text_blocks(texts, block_bytes=1 << 40))
+
+
+def _with_answers(batches: Iterator[pa.RecordBatch], n_parts: int, scores) -> Iterator[pa.RecordBatch]:
+    """Score each block of texts from the rows that follow it."""
+    for _, pieces in _runs(batches):
+        pieces = list(pieces)
+        doc, texts = pieces[0]["docs"][0].values.flatten()
+        read = [[_joined(piece[c], k)[0] for piece in pieces] for c, k in (("n", np.int64), ("word_levels", np.uint8), ("pair_levels", np.uint8))]
+        yield scores(doc, _block_keys(_as_block(texts), n_parts), *map(np.concatenate, read))

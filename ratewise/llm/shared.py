@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.workspace import output_path
 
-#: Rows that go to a Python worker at once.
+#: Rows and bytes that go to a Python worker at once.
 TEXTS_PER_BATCH = 1000
+BYTES_PER_BATCH = 16 << 20
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -31,3 +32,4 @@ def expect_long_texts(spark: SparkSession) -> None:
     A batch of texts is held by the executor and by its worker, together with what comes of it.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)

@@ -91,8 +91,9 @@ def test_languages_are_told_apart(spark):
     assert [row.l.lang for row in found if not row.text or row.text == "1234 !"] == ["und", "und"]
 
 
-def test_exact_base_scores_and_better_model(spark, monkeypatch):
-    monkeypatch.setattr(ngrams, "FREQUENT_WORDS", 3)
+@pytest.mark.parametrize("broadcast_bytes", [0, ngrams.BROADCAST_BYTES])
+def test_exact_base_scores_and_better_model(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ngrams, "BROADCAST_BYTES", broadcast_bytes)
     texts = ["New york is big", "new york is far", None, "", "york new"] * 3
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, rest string")
     counts = Counter(w for t in texts for w in [*(t or "").lower().split(), None])
@@ -113,6 +114,15 @@ def test_texts_without_line_breaks_fill_a_dictionary(spark):
     assert set(found) == {"aa", "bb"} and 100_000 < len(found["bb"]) <= language.DICTIONARY_BYTES
 
 
+def test_a_model_of_no_texts_knows_nothing(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "red car"), (2, None)], "doc_id long, text string")
+    model = ngrams.learn_ngrams(docs.where("false"))
+    for broadcast_bytes in (ngrams.BROADCAST_BYTES, -1):
+        monkeypatch.setattr(ngrams, "BROADCAST_BYTES", broadcast_bytes)
+        found = ngrams.score_texts(docs, model).orderBy("doc_id").collect()
+        assert [(row.n_tokens, row.n_known, row.base_score) for row in found] == [(3, 0, 0.0), (1, 0, 0.0)]
+
+
 def test_pairs_seen_once_count(spark):
     docs = spark.createDataFrame([(1, "red car"), (2, "blue boat"), (3, "red boat")], "doc_id long, text string")
     found = ngrams.score_texts(docs, ngrams.learn_ngrams(docs.where("doc_id < 3"))).collect()
@@ -120,17 +130,24 @@ def test_pairs_seen_once_count(spark):
     assert scores[1] > scores[3]
 
 
-def test_filter_in_groups_gives_the_same_scores(spark, monkeypatch):
-    texts = [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(1000)] + [None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+def test_broadcast_and_distributed_models_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "PART_TEXT_BYTES", 100_000)
+    texts = [" ".join(f"w{i * 100 + k}" for k in range(100)) for i in range(1000)] + [None, "", "w1 " * 300_000]
+    docs = spark.createDataFrame([(i, t, {"a": [i]}) for i, t in enumerate(texts)], "doc_id long, text string, score map<string, array<long>>")
+    docs = docs.repartition(3)
     model = ngrams.learn_ngrams(docs)
-    assert len(list(model.filter.groups())) == 1
-    whole = {row.doc_id: row.score for row in ngrams.score_texts(docs, model).collect()}
-    monkeypatch.setattr(ngrams, "GROUP_BYTES", 1)
-    assert len(list(model.filter.groups())) == model.filter.n_segments > 1
-    assert {row.doc_id: row.score for row in ngrams.score_texts(docs, model).collect()} == pytest.approx(whole)
+    assert model.parts.count() == model.n_parts > 5 and model.n_texts == len(texts)
+
+    def scores(rows):
+        return {row[0]: row[2:] for row in ngrams.score_texts(rows, model).collect()}
+
+    whole = scores(docs)
+    monkeypatch.setattr(ngrams, "BROADCAST_BYTES", 0)
+    assert scores(docs) == whole and len(whole) == len(texts)
+    assert scores(docs.where("false")) == {}
+    whole = {i: row[-1] for i, row in whole.items()}
     shuffled = docs.withColumn("text", F.array_join(F.reverse(F.split("text", " ")), " "))
-    other = {row.doc_id: row.score for row in ngrams.score_texts(shuffled, model).collect()}
+    other = {i: row[-1] for i, row in scores(shuffled).items()}
     assert all(whole[i] > other[i] for i in range(1000))
 
 
