@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from ratewise.llm.blocks import TextBlock, mix, text_blocks
 from ratewise.llm.shared import stored
@@ -36,14 +36,16 @@ BITS_PER_ENTRY = 12
 PROBES = 4
 #: The share of the pair estimate in a probability.
 PAIR_WEIGHT = 0.2
+#: Bytes of text whose n-grams are looked up together.
+ASKED_TEXT_BYTES = 4 << 20
 #: N-grams that a worker counts before it passes them on.
 COUNTED_AT_ONCE = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _START, _END = np.uint64(1), np.uint64(2)
-#: Pairs travel as the upper 40 bits of their hash; within a part that tells them apart.
-_PAIR_BYTES = 5
+#: Within a part, so many upper bytes of their hashes tell words apart, and pairs far better than the filter does.
+_WORD_BYTES, _PAIR_BYTES = 6, 4
 
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Dealt:
-    """Different words and pairs in the order of their parts; ``word_ends`` and ``pair_ends`` end each part's."""
+    """Shortened hashes of words and pairs in the order of their parts; ``word_ends`` and ``pair_ends`` end each part's."""
 
     parts: np.ndarray
     words: np.ndarray
@@ -83,7 +85,7 @@ def _deal(words: np.ndarray, pairs: np.ndarray, n_parts: int) -> Dealt:
     parts = np.union1d(word_part, pair_part)
     return Dealt(
         parts.astype(np.int32),
-        words[by_word], by_word, np.searchsorted(word_part[by_word], parts, "right"),
+        words[by_word] >> np.uint64(64 - 8 * _WORD_BYTES), by_word, np.searchsorted(word_part[by_word], parts, "right"),
         pairs[by_pair] >> np.uint64(64 - 8 * _PAIR_BYTES), by_pair, np.searchsorted(pair_part[by_pair], parts, "right"),
     )
 
@@ -105,15 +107,17 @@ def _joined(column: pa.Array, kind: type = np.uint8) -> tuple[np.ndarray, np.nda
     return values.view(kind), (offsets[1:] - offsets[0]) // np.dtype(kind).itemsize
 
 
-def _short(pairs: np.ndarray) -> np.ndarray:
-    return pairs.view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
+def _narrow(keys: np.ndarray, width: int) -> np.ndarray:
+    """The lower bytes of keys that need no more."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :width]
 
 
-def _long(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _wide(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of neighbouring rows as one array, and where each row's end in it."""
     data, ends = _joined(column)
-    pairs = np.zeros((len(data) // _PAIR_BYTES, 8), np.uint8)
-    pairs[:, :_PAIR_BYTES] = data.reshape(-1, _PAIR_BYTES)
-    return pairs.view(np.uint64).ravel(), ends // _PAIR_BYTES
+    keys = np.zeros((len(data) // width, 8), np.uint8)
+    keys[:, :width] = data.reshape(-1, width)
+    return keys.view(np.uint64).ravel(), ends // width
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -181,6 +185,10 @@ class ModelPart:
         return levels
 
 
+def _model_part(row: pa.RecordBatch) -> ModelPart:
+    return ModelPart(_joined(row["bits"])[0].copy(), _wide(row["words"], _WORD_BYTES)[0], _joined(row["counts"], np.int64)[0].copy())
+
+
 _NO_PART = ModelPart(np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
@@ -230,8 +238,8 @@ def learn_ngrams(texts: DataFrame, text: str = "text") -> NgramModel:
         dealt = _deal(words.keys, pairs.keys, n_parts)
         return pa.RecordBatch.from_pydict({
             "part": dealt.parts,
-            "words": _pieces(dealt.words, dealt.word_ends), "word_n": _pieces(words.n[dealt.word_order], dealt.word_ends),
-            "pairs": _pieces(_short(dealt.pairs), dealt.pair_ends), "pair_n": _pieces(pairs.n[dealt.pair_order], dealt.pair_ends),
+            "words": _pieces(_narrow(dealt.words, _WORD_BYTES), dealt.word_ends), "word_n": _pieces(words.n[dealt.word_order], dealt.word_ends),
+            "pairs": _pieces(_narrow(dealt.pairs, _PAIR_BYTES), dealt.pair_ends), "pair_n": _pieces(pairs.n[dealt.pair_order], dealt.pair_ends),
         })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,14 +259,14 @@ def learn_ngrams(texts: DataFrame, text: str = "text") -> NgramModel:
         for part, pieces in _runs(batches):
             words, pairs = _Tally(), _Tally()
             for piece in pieces:
-                words.add(_joined(piece["words"], np.uint64)[0], _joined(piece["word_n"], np.int64)[0])
-                pairs.add(_long(piece["pairs"])[0], _joined(piece["pair_n"], np.int64)[0])
+                words.add(_wide(piece["words"], _WORD_BYTES)[0], _joined(piece["word_n"], np.int64)[0])
+                pairs.add(_wide(piece["pairs"], _PAIR_BYTES)[0], _joined(piece["pair_n"], np.int64)[0])
             words.merge()
             pairs.merge()
             bits = _filled(np.concatenate((words.keys, pairs.keys)), np.concatenate((words.n, pairs.n)))
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "bits": [bits.tobytes()],
-                "words": [words.keys.tobytes()], "counts": [words.n.tobytes()],
+                "words": [_narrow(words.keys, _WORD_BYTES).tobytes()], "counts": [words.n.tobytes()],
                 "n_words": [len(words.keys)], "n_tokens": [int(words.n.sum())],
             })
 
@@ -312,10 +320,9 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
         return pa.RecordBatch.from_pydict(columns)
 
     if model.size <= BROADCAST_BYTES:
-        held = {
-            row.part: ModelPart(np.frombuffer(row.bits, np.uint8), np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64))
-            for row in model.parts.toLocalIterator()
-        }
+        held = {}
+        for batch in model.parts.toArrow().to_batches():
+            held.update((batch["part"][i].as_py(), _model_part(batch.slice(i, 1))) for i in range(batch.num_rows))
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -341,19 +348,18 @@ def _sent_to_parts(rows: DataFrame, model: NgramModel) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            bounds = [block.first_row for block in text_blocks(batch["text"])] + [batch.num_rows]
-            values = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
-            docs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(len(docs)) + number, "docs": docs})
-            number += len(docs)
+            for block in text_blocks(batch["text"], ASKED_TEXT_BYTES):
+                docs = _compressed(batch.slice(block.first_row, block.n_texts))
+                yield pa.RecordBatch.from_pydict({"block": [number], "docs": pa.array([docs], pa.binary())})
+                number += 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, texts in zip(batch["block"], batch["texts"]):
-                dealt = _block_keys(_as_block(texts.values), n_parts)[0]
+            for number, docs in zip(batch["block"], batch["docs"]):
+                dealt = _block_keys(_as_block(_read(docs)["text"]), n_parts)[0]
                 yield pa.RecordBatch.from_pydict({
                     "part": dealt.parts, "block": np.full(len(dealt.parts), number.as_py()),
-                    "words": _pieces(dealt.words, dealt.word_ends), "pairs": _pieces(_short(dealt.pairs), dealt.pair_ends),
+                    "words": _pieces(_narrow(dealt.words, _WORD_BYTES), dealt.word_ends), "pairs": _pieces(_narrow(dealt.pairs, _PAIR_BYTES), dealt.pair_ends),
                 })
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,19 +367,18 @@ def _sent_to_parts(rows: DataFrame, model: NgramModel) -> DataFrame:
             part = _NO_PART
             for piece in pieces:
                 if not piece["block"][0].is_valid:
-                    bits, words, counts = (_joined(piece[c][:1], k)[0] for c, k in (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64)))
-                    part, piece = ModelPart(bits.copy(), words.copy(), counts.copy()), piece.slice(1)
+                    part, piece = _model_part(piece.slice(0, 1)), piece.slice(1)
                 if not piece.num_rows:
                     continue
-                (words, word_ends), (pairs, pair_ends) = _joined(piece["words"], np.uint64), _long(piece["pairs"])
+                (words, word_ends), (pairs, pair_ends) = _wide(piece["words"], _WORD_BYTES), _wide(piece["pairs"], _PAIR_BYTES)
                 yield pa.RecordBatch.from_pydict({
                     "block": piece["block"], "part": np.full(piece.num_rows, number, np.int32),
                     "n": _pieces(part.exact(words), word_ends),
                     "word_levels": _pieces(part.levels(words), word_ends), "pair_levels": _pieces(part.levels(pairs), pair_ends),
                 })
 
-    packed = stored(rows.mapInArrow(pack, StructType().add("block", LongType()).add("docs", ArrayType(rows.schema))))
-    asked = packed.select("block", F.col("docs.text").alias("texts")).mapInArrow(ask, "part int, block long, words binary, pairs binary")
+    packed = stored(rows.mapInArrow(pack, "block long, docs binary"))
+    asked = packed.mapInArrow(ask, "part int, block long, words binary, pairs binary")
     held = model.parts.select("part", F.lit(None).cast("long").alias("block"), "words", "bits", "counts")
     met = asked.unionByName(held, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.asc_nulls_first("block"))
     answers = met.mapInArrow(answer, "block long, part int, n binary, word_levels binary, pair_levels binary")
@@ -381,6 +386,18 @@ def _sent_to_parts(rows: DataFrame, model: NgramModel) -> DataFrame:
     return texts.unionByName(answers, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "part")
 
 
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    """Rows as one value; texts take a third less room in a shuffle than Spark's own compression leaves them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _read(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
 def _as_block(texts: pa.Array) -> TextBlock:
     return next(text_blocks(texts, block_bytes=1 << 40))
 
@@ -389,6 +406,6 @@ def _with_answers(batches: Iterator[pa.RecordBatch], n_parts: int, scores) -> It
     """Score each block of texts from the rows that follow it."""
     for _, pieces in _runs(batches):
         pieces = list(pieces)
-        doc, texts = pieces[0]["docs"][0].values.flatten()
+        docs = _read(pieces[0]["docs"][0])
         read = [[_joined(piece[c], k)[0] for piece in pieces] for c, k in (("n", np.int64), ("word_levels", np.uint8), ("pair_levels", np.uint8))]
-        yield scores(doc, _block_keys(_as_block(texts), n_parts), *map(np.concatenate, read))
+        yield scores(docs["doc"], _block_keys(_as_block(docs["text"]), n_parts), *map(np.concatenate, read))
