@@ -97,14 +97,14 @@ def top_k_per_group(
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Hint a broadcast only when a bounded probe shows that the side is small in rows and in bytes.
+    """Hint a broadcast only when the side is measured to be small in rows and in bytes.
 
-    The probe reads at most ``max_rows + 1`` rows.  Above a bound the side is returned as is and
-    the join falls back to a shuffled join (which AQE may still turn into a broadcast at runtime
-    from measured sizes).
+    Every partition is measured where it lies and passes on two numbers.  Above a bound the side is
+    returned as is and the join falls back to a shuffled join (which AQE may still turn into a
+    broadcast at runtime from measured sizes).
     """
     width = F.octet_length(F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns]))
-    n_rows, n_bytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    n_rows, n_bytes = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
     return F.broadcast(df) if n_rows <= max_rows and n_bytes <= max_bytes else df
 
 
