@@ -112,8 +112,9 @@ def attach_spread(rows: DataFrame, values: DataFrame, key: str, spread_by: str,
     """Left-join ``values`` (one row per ``key``) to ``rows`` where a few keys may hold most rows.
 
     The rows of a key are dealt over ``parts`` by ``spread_by``, and every value is repeated for each
-    part, so no task gets all rows of a common key.
+    part, so no task gets all rows of a common key.  The repeated values are never broadcast: Spark would
+    judge them by their size before they were repeated, and all copies would pass through the driver.
     """
     part = F.pmod(F.xxhash64(spread_by), F.lit(parts))
     copies = values.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
-    return rows.withColumn("_part", part).join(copies, [key, "_part"], "left").drop("_part")
+    return rows.withColumn("_part", part).join(copies.hint("merge"), [key, "_part"], "left").drop("_part")

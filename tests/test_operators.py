@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratewise.operators.numbering import number_rows
-from ratewise.operators.relational import broadcast_if_small, top_k_per_group
+from ratewise.operators.relational import attach_spread, broadcast_if_small, top_k_per_group
 from ratewise.sources.dimensions import latest_viewers
 from ratewise.sources.schemas import SCHEMAS
 
@@ -41,3 +41,10 @@ def test_latest_non_null_value_per_attribute(spark):
     users = latest_viewers(spark.createDataFrame(rows, SCHEMAS["viewers"]))
     got = sorted(tuple(r) for r in users.collect())
     assert got == [("1", "M", 31, "5", "22222"), ("2", None, None, None, "33333")]
+
+
+def test_values_repeated_for_common_keys_stay_off_the_driver(spark):
+    rows = spark.range(100).select((F.col("id") % 3).alias("key"), F.col("id").alias("other"))
+    joined = attach_spread(rows, spark.createDataFrame([(0, "a"), (1, "b")], "key bigint, value string"), "key", "other")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.other, r.value) for r in joined.collect()) == [(i, {0: "a", 1: "b"}.get(i % 3)) for i in range(100)]
