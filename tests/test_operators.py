@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratewise.operators.numbering import number_rows
-from ratewise.operators.relational import attach_spread, broadcast_if_small, top_k_per_group
+from ratewise.operators.relational import attach_spread, broadcast_if_small, kept_by, top_k_per_group
 from ratewise.sources.dimensions import latest_viewers
 from ratewise.sources.schemas import SCHEMAS
 
@@ -48,3 +48,13 @@ def test_values_repeated_for_common_keys_stay_off_the_driver(spark):
     joined = attach_spread(rows, spark.createDataFrame([(0, "a"), (1, "b")], "key bigint, value string"), "key", "other")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.other, r.value) for r in joined.collect()) == [(i, {0: "a", 1: "b"}.get(i % 3)) for i in range(100)]
+
+
+def test_kept_rows_are_not_dealt_again_by_a_join(spark):
+    kept = kept_by(spark.range(40).select((F.col("id") % 8).alias("key"), "id"), "key")
+    joined = kept.join(spark.range(8).withColumnRenamed("id", "key").hint("shuffle_hash"), "key")
+    assert joined.count() == 40
+    # The plan of the join itself, without that of the kept rows, moves the other side alone.
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+    kept.unpersist()
