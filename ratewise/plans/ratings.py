@@ -115,9 +115,10 @@ def distinct_rating_rows(ratings: DataFrame) -> DataFrame:
 def current_user_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie: greatest ts, then greatest rating on a tie.
 
-    Both steps keep numbers only, so they are hash aggregates that combine within each task first.
+    Both steps keep numbers only, so they are hash aggregates.  Few ratings share a user and a movie, so
+    they are dealt by both once, and neither step moves them again.
     """
-    clean = valid_ratings(ratings).where(F.col("ts").isNotNull())
+    clean = valid_ratings(ratings).where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts").repartition("user_id", "movie_id")
     best = clean.groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
     latest = best.groupBy("user_id", "movie_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
     return latest.select("user_id", "movie_id", "rating", "ts")

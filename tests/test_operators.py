@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.numbering import number_rows
 from ratewise.operators.relational import attach_spread, broadcast_if_small, kept_by, top_k_per_group
+from ratewise.plans.ratings import current_user_ratings
+from ratewise.sources.schemas import SCHEMAS
 from ratewise.sources.dimensions import latest_viewers
 from ratewise.sources.schemas import SCHEMAS
 
@@ -58,3 +60,10 @@ def test_kept_rows_are_not_dealt_again_by_a_join(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
     kept.unpersist()
+
+
+def test_latest_ratings_are_moved_once(spark):
+    rows = [("u", "m", 2.0, 5, "f"), ("u", "m", 4.0, 7, "f"), ("u", "m", 3.0, 7, "f"), ("u", "n", 1.0, 1, "f")]
+    latest = current_user_ratings(spark.createDataFrame(rows, SCHEMAS["movie_ratings"]))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(tuple(r) for r in latest.collect()) == [("u", "m", 4.0, 7), ("u", "n", 1.0, 1)]
