@@ -20,6 +20,10 @@ from ratewise.sources.schemas import SCHEMAS
 from ratewise.streaming.upsert import current_rows, run_until_caught_up, version_writer
 
 
+#: Rows of days and movies whose windows one task sums.
+PART_DAYS = 1 << 18
+
+
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving Parquet files of ``table`` in the folder ``source``, with the declared schema.
 
@@ -79,13 +83,14 @@ def trending_movies_stream(
     """Top k movies by rating count in every seven-day window starting at each UTC midnight.
 
     The stream keeps the count per (UTC day, movie), so a rating is counted once.  The windows are
-    summed from the days when the table is read, with a per-group limit that Spark applies before
-    the shuffle.
+    summed from the days when the table is read.  A movie's days are brought together for that, in parts
+    of bounded size, so that only the best of each part are shuffled afterwards.
     """
     timed = valid_ratings(read_stream(spark, source, "movie_ratings")).where(F.col("ts").isNotNull())
     daily = keyed_table(timed.groupBy(utc_day("ts").alias("day"), "movie_id").agg(F.count(F.lit(1)).alias("n")), out_dir)
     starts = F.explode(F.sequence(F.date_sub("day", 6), F.col("day"))).alias("window_start")
-    counts = daily.select(starts, "movie_id", "n").groupBy("window_start", "movie_id").agg(F.sum("n").alias("n_ratings"))
+    by_movie = daily.repartition(daily.count() // PART_DAYS + 1, "movie_id")
+    counts = by_movie.select(starts, "movie_id", "n").groupBy("window_start", "movie_id").agg(F.sum("n").alias("n_ratings"))
     return top_k_per_group(counts, "window_start", "n_ratings", ["movie_id"], k)
 
 

@@ -11,6 +11,7 @@ import os
 from ratewise import jobs
 from ratewise.plans import ratings as batch
 from ratewise.sources.schemas import SCHEMAS
+from ratewise.streaming import ratings
 from ratewise.streaming.ratings import daily_counts_stream, movie_stats_stream, trending_movies_stream
 
 from tests.helpers import rows_of
@@ -86,6 +87,15 @@ def test_trending_windows_are_seven_utc_days(spark, tmp_path):
     assert rows == _brute_force_trending(ROUND_ONE + ROUND_TWO, k=1)
 
 
+def test_trending_windows_are_summed_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "PART_DAYS", 2)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land(spark, landing, "part1", ROUND_ONE)
+    got = trending_movies_stream(spark, os.path.join(landing, "*"), str(tmp_path / "out"), k=1)
+    assert {(r.window_start, r.movie_id, r.n_ratings) for r in got.collect()} == _brute_force_trending(ROUND_ONE, k=1)
+
+
 def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path):
     everything = spark.createDataFrame(ROUND_ONE + ROUND_TWO, SCHEMAS["movie_ratings"])
     everything.repartition(3).write.parquet(str(tmp_path / "movie_ratings.parquet"))
