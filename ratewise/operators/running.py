@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
+#: Rows of a group that one task works on.
+PART_ROWS = 1 << 20
 
 
 def in_range_parts(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -21,21 +23,30 @@ def in_range_parts(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return rows.repartitionByRange(key, *order).withColumn(PART, F.spark_partition_id()).checkpoint()
 
 
-def totals_before(rows: DataFrame, key: str, order: str, *values: str) -> DataFrame:
-    """``key, order`` and for each value its sum over all rows of the group with a smaller ``order``.
+def totals_before(
+    rows: DataFrame, key: str, order: str, *values: str, prefix: str = "", summed: DataFrame | None = None, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """``rows`` with the sum of each value over all rows of the group with a smaller ``order``, a whole number.
 
-    One row for each different pair of ``key`` and ``order``; sums over no rows are 0.
+    The sums are named by ``prefix`` and the value, and replace the values if it is empty; over no rows
+    they are 0.  All rows are shuffled once.  Groups of more than ``part_rows`` rows are cut by ``order``, and only their parts' sums are
+    worked out beforehand, from ``summed`` if the ``rows`` themselves are costly to read again.
     """
-    sums = [F.sum(value).alias(value) for value in values]
-    parts = in_range_parts(rows.groupBy(key, order).agg(*sums), key, order)
-    inside = Window.partitionBy(key, PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = rows if summed is None else summed
+    n, first, width = F.count(F.lit(1)), F.min(order), F.max(order) - F.min(order) + 1
+    # At most one row for every ``part_rows`` rows.  Parts are narrow, as rows may crowd in places.
+    large = summed.groupBy(key).agg(n.alias("_n"), first.alias("_first"), (width / F.ceil(4 * n / part_rows)).alias("_width")).where(F.col("_n") > part_rows)
+    large = F.broadcast(large.drop("_n"))
+    part = F.coalesce(F.floor((F.col(order) - F.col("_first")) / F.col("_width")), F.lit(-1))
+
     before = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    passed = parts.groupBy(key, PART).agg(*sums).select(key, PART, *[F.sum(v).over(before).alias(f"_{v}") for v in values])
-    # Most groups lie in one part and get nothing from others.
-    passed = passed.where(F.col(f"_{values[0]}").isNotNull())
-    own = parts.select(key, order, PART, *[F.sum(value).over(inside).alias(value) for value in values])
-    total = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values]
-    return own.join(passed, [key, PART], "left").select(key, order, *total)
+    parts = summed.join(large, key).groupBy(key, part.alias(PART)).agg(*[F.sum(v).alias(v) for v in values])
+    passed = parts.select(key, PART, *[F.sum(v).over(before).alias(f"_{v}") for v in values])
+    inside = Window.partitionBy(key, PART).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    dealt = rows.join(large, key, "left").withColumn(PART, part).drop("_first", "_width")
+    own = dealt.withColumns({f"_own_{v}": F.sum(v).over(inside) for v in values}).join(F.broadcast(passed), [key, PART], "left")
+    totals = {f"{prefix}{v}": F.coalesce(f"_own_{v}", F.lit(0)) + F.coalesce(f"_{v}", F.lit(0)) for v in values}
+    return own.withColumns(totals).drop(PART, *[f"{p}{v}" for v in values for p in ("_own_", "_")])
 
 
 def next_in_group(rows: DataFrame, key: str, value: str, *order: str) -> DataFrame:

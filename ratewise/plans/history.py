@@ -22,16 +22,13 @@ def _timed(ratings: DataFrame) -> DataFrame:
 def ratings_with_prior_means(ratings: DataFrame) -> DataFrame:
     """Every valid rating with the count and mean of its movie's and its user's ratings of earlier seconds.
 
-    Sums are of whole numbers, so they don't depend on the order of adding.  The session needs a
-    checkpoint folder.
+    Sums are of whole numbers, so they don't depend on the order of adding.
     """
-    found = _timed(ratings)
-    rows = found.drop("halves")
-    for key, name in (("movie_id", "movie"), ("user_id", "user")):
-        before = totals_before(found.withColumn("n", F.lit(1)), key, "ts", "n", "halves")
-        mean = F.when(F.col("n") > 0, F.col("halves") / F.col("n") / 2)
-        rows = rows.join(before.select(key, "ts", F.col("n").alias(f"{name}_n"), mean.alias(f"{name}_avg")), [key, "ts"])
-    return rows.select("user_id", "movie_id", "rating", "ts", "movie_n", "movie_avg", "user_n", "user_avg")
+    found = _timed(ratings).drop("rating").withColumn("n", F.lit(1))
+    rows = totals_before(found, "movie_id", "ts", "n", "halves", prefix="movie_")
+    rows = totals_before(rows, "user_id", "ts", "n", "halves", prefix="user_", summed=found)
+    means = [F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_halves") / F.col(f"{name}_n") / 2).alias(f"{name}_avg") for name in ("movie", "user")]
+    return rows.select("user_id", "movie_id", (F.col("halves") / 2).alias("rating"), "ts", "movie_n", means[0], "user_n", means[1])
 
 
 _PERIODS = "array<struct<first int, last int, n bigint, halves bigint>>"

@@ -51,6 +51,15 @@ def test_a_group_over_many_parts_passes_its_totals_on(spark):
     assert {(r.key, r["at"]): r.next for r in found} == after
 
 
+def test_a_large_group_is_cut_by_order(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice("aab"), rng.randrange(400), rng.randrange(9)) for _ in range(3000)]
+    table = spark.createDataFrame(rows, "key string, at int, value long")
+    found = totals_before(table, "key", "at", "value", prefix="past_", part_rows=100).collect()
+    expected = [(k, at, v, sum(w for key, a, w in rows if key == k and a < at)) for k, at, v in rows]
+    assert sorted(map(tuple, (r.asDict().values() for r in found))) == sorted(expected)
+
+
 def test_similar_movies_do_not_depend_on_blocks(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     ratings, films = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("movie_ratings", "films"))
