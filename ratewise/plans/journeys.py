@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.relational import valid_ratings
+from ratewise.operators.relational import kept_by, valid_ratings
 from ratewise.operators.running import next_in_group
 from ratewise.plans.ratings import attach_titles
 
@@ -30,9 +30,10 @@ def movie_steps(ratings: DataFrame) -> DataFrame:
 def movie_scores(steps: DataFrame, damping: float = 0.85) -> DataFrame:
     """``movie_id, score``: where someone ends up who follows ``steps`` and at times starts afresh anywhere.
 
-    Scores sum to 1.  They are passed along the steps until none changes noticeably.
+    Scores sum to 1.  They are passed along the steps until none changes noticeably; the
+    steps stay in place meanwhile, and only scores move.
     """
-    steps = steps.checkpoint()
+    steps = kept_by(steps, "movie_id")
     movies = steps.groupBy("movie_id").agg(F.max(F.col("next").isNull()).alias("last")).checkpoint()
     n = movies.count()
     scores, change = movies.withColumn("score", F.lit(1.0 / max(n, 1))), float(n > 0)
@@ -45,6 +46,7 @@ def movie_scores(steps: DataFrame, damping: float = 0.85) -> DataFrame:
         moved = scores.join(passed, "movie_id", "left").select("movie_id", "last", score.alias("score"), F.col("score").alias("before")).checkpoint()
         change = moved.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0]
         scores = moved.drop("before")
+    steps.unpersist()
     return scores.select("movie_id", "score")
 
 

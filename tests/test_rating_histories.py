@@ -60,6 +60,13 @@ def test_a_large_group_is_cut_by_order(spark):
     assert sorted(map(tuple, (r.asDict().values() for r in found))) == sorted(expected)
 
 
+def test_steps_stay_in_place_while_scores_move(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(journeys, "kept_by", lambda steps, key: kept.append(key) or steps.cache())
+    steps = spark.createDataFrame([("1", "2", 1.0), ("2", "1", 1.0)], "movie_id string, next string, share double")
+    assert [round(r.score, 6) for r in journeys.movie_scores(steps).collect()] == [0.5, 0.5] and kept == ["movie_id"]
+
+
 def test_similar_movies_do_not_depend_on_blocks(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     ratings, films = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("movie_ratings", "films"))
