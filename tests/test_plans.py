@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ratewise import jobs
-from ratewise.plans import ratings
+from ratewise.plans import ratings, reviews
 from ratewise.sources.tables import load_table
 
 PLAN_CHECKED = [
@@ -42,3 +44,9 @@ def test_rating_filters_reach_the_scan(spark, small_dir):
 def test_top_k_is_a_bounded_heap(spark, small_dir):
     tables = (load_table(spark, small_dir, name) for name in ("movie_ratings", "films"))
     assert "TakeOrderedAndProject" in _plan(ratings.top_movies(*tables))
+
+
+def test_word_frequencies_do_not_group_by_word_and_review(spark, small_dir):
+    texts, stops = (load_table(spark, small_dir, name) for name in ("hotel_reviews", "stop_terms"))
+    plan = _plan(reviews.word_document_frequency(texts, stops))
+    assert not re.search(r"keys=\[(word#\d+, id#|id#\d+, word#)", plan)
