@@ -29,14 +29,14 @@ def totals_before(
     """``rows`` with the sum of each value over all rows of the group with a smaller ``order``, a whole number.
 
     The sums are named by ``prefix`` and the value, and replace the values if it is empty; over no rows
-    they are 0.  All rows are shuffled once.  Groups of more than ``part_rows`` rows are cut by ``order``, and only their parts' sums are
-    worked out beforehand, from ``summed`` if the ``rows`` themselves are costly to read again.
+    they are 0.  All rows are shuffled once.  Groups of more than ``part_rows`` rows are cut by ``order``,
+    and only their parts' sums are worked out beforehand, from ``summed`` if ``rows`` are costly to read again.
     """
     summed = rows if summed is None else summed
-    n, first, width = F.count(F.lit(1)), F.min(order), F.max(order) - F.min(order) + 1
+    n, width = F.count(F.lit(1)), F.max(order) - F.min(order) + 1
     # At most one row for every ``part_rows`` rows.  Parts are narrow, as rows may crowd in places.
-    large = summed.groupBy(key).agg(n.alias("_n"), first.alias("_first"), (width / F.ceil(4 * n / part_rows)).alias("_width")).where(F.col("_n") > part_rows)
-    large = F.broadcast(large.drop("_n"))
+    groups = summed.groupBy(key).agg(n.alias("_n"), F.min(order).alias("_first"), (width / F.ceil(4 * n / part_rows)).alias("_width"))
+    large = F.broadcast(groups.where(F.col("_n") > part_rows).drop("_n"))
     part = F.coalesce(F.floor((F.col(order) - F.col("_first")) / F.col("_width")), F.lit(-1))
 
     before = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
