@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import utc_day
@@ -20,8 +20,10 @@ from ratewise.sources.schemas import SCHEMAS
 from ratewise.streaming.upsert import current_rows, run_until_caught_up, version_writer
 
 
+#: Days in a window of trending movies.
+WINDOW_DAYS = 7
 #: Rows of days and movies whose windows one task sums.
-PART_DAYS = 1 << 18
+PART_DAYS = 1 << 16
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -77,6 +79,24 @@ def daily_counts_stream(spark: SparkSession, source: str, out_dir: str) -> DataF
     return keyed_table(daily, out_dir)
 
 
+def window_counts(daily: DataFrame, parts: int) -> DataFrame:
+    """``window_start, movie_id, n_ratings`` of every seven-day window with a rating, from ``day, movie_id, n``.
+
+    A window is made once, at the first day in it that has ratings, where it sums the days from there to its
+    end.  So a task sorts the days and needs no table of its windows, up to seven times as many.  Each of the
+    ``parts`` holds windows of one year, or of few, so that the best movies of a window lie in few parts.
+    """
+    first, last = F.year(F.date_sub("day", WINDOW_DAYS - 1)), F.year("day")
+    years = daily.withColumn("year", F.explode(F.array_distinct(F.array(first, last)))).repartitionByRange(parts, "year", "movie_id")
+    by_day = Window.partitionBy("year", "movie_id").orderBy(F.unix_date("day"))
+    sums = F.array(*[F.sum("n").over(by_day.rangeBetween(0, WINDOW_DAYS - 1 - back)) for back in range(WINDOW_DAYS)])
+    since_last = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)), F.lit(WINDOW_DAYS))
+    days = years.select("year", "day", "movie_id", F.slice(sums, F.lit(1), F.least(since_last, F.lit(WINDOW_DAYS))).alias("sums"))
+    counts = days.select("year", "day", "movie_id", F.posexplode("sums").alias("back", "n_ratings"))
+    starts = counts.withColumn("window_start", F.date_sub("day", F.col("back")))
+    return starts.where(F.year("window_start") == F.col("year")).select("window_start", "movie_id", "n_ratings")
+
+
 def trending_movies_stream(
     spark: SparkSession, source: str, out_dir: str, k: int = 10
 ) -> DataFrame:
@@ -88,9 +108,7 @@ def trending_movies_stream(
     """
     timed = valid_ratings(read_stream(spark, source, "movie_ratings")).where(F.col("ts").isNotNull())
     daily = keyed_table(timed.groupBy(utc_day("ts").alias("day"), "movie_id").agg(F.count(F.lit(1)).alias("n")), out_dir)
-    starts = F.explode(F.sequence(F.date_sub("day", 6), F.col("day"))).alias("window_start")
-    by_movie = daily.repartition(daily.count() // PART_DAYS + 1, "movie_id")
-    counts = by_movie.select(starts, "movie_id", "n").groupBy("window_start", "movie_id").agg(F.sum("n").alias("n_ratings"))
+    counts = window_counts(daily, daily.count() // PART_DAYS + 1)
     return top_k_per_group(counts, "window_start", "n_ratings", ["movie_id"], k)
 
 

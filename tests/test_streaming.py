@@ -7,6 +7,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import os
+import random
 
 from ratewise import jobs
 from ratewise.plans import ratings as batch
@@ -96,6 +97,22 @@ def test_trending_windows_are_summed_in_bounded_parts(spark, tmp_path, monkeypat
     assert {(r.window_start, r.movie_id, r.n_ratings) for r in got.collect()} == _brute_force_trending(ROUND_ONE, k=1)
 
 
+def test_trending_windows_are_summed_without_a_table_of_windows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "PART_DAYS", 20)
+    rng = random.Random(3)
+    new_year = 1577836800
+    # Gaps of all lengths around the turn of two years, repeated rows, and rows that never count.
+    rows = [(str(i), rng.choice("abcdefgh"), 3.0, new_year + rng.choice([0, 366]) * DAY + rng.randrange(-12 * DAY, 12 * DAY), "f") for i in range(150)]
+    rows += rows[:20] + [("1", None, 3.0, new_year, "f"), ("1", "a", None, new_year, "f"), ("1", "a", 3.0, None, "f"), (None, "a", 3.0, -DAY, "f")]
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land(spark, landing, "part1", rows)
+    got = trending_movies_stream(spark, os.path.join(landing, "*"), str(tmp_path / "out"), k=3)
+    found = [(r.window_start, r.movie_id, r.n_ratings) for r in got.collect()]
+    assert len(found) == len(set(found)) and set(found) == _brute_force_trending(rows, k=3)
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path):
     everything = spark.createDataFrame(ROUND_ONE + ROUND_TWO, SCHEMAS["movie_ratings"])
     everything.repartition(3).write.parquet(str(tmp_path / "movie_ratings.parquet"))
