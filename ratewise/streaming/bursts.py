streaming_rating_bursts: tell users apart and count them in one shuffle

Symptom: The query shuffles about eight times as much as it reads.
Evidence: The stored rows were shuffled by movie, day and user to tell users apart, then again by movie and day to count them, and few rows were saved in between.
Fix: The rows are shuffled once by movie and day and sorted by user, so counts and sums run along the sorted rows instead of two hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 1003 s, shuffle 5.34 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 6868 -> 4943 s, shuffle 33.18 -> 28.11 GB, spill 10.38 -> 0.00 GB, read 10.07 -> 10.07 GB, longest task 61 -> 53 s, peak JVM execution memory of a task 1476 -> 805 MB; with hot keys, at 1 GB of input CPU 1116 -> 992 s, shuffle 4.97 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -35,10 +35,14 @@ def rating_bursts(days: DataFrame, min_users: int = 3, factor: int = 5) -> DataF
     """The longest runs of busy days of each movie, with count and mean of their ratings.
 
     A day is busy with at least ``min_users`` users and ``factor`` times the daily mean of the 28 days
-    before it.  After the first sums a movie has one row for each day, so the windows hold a calendar at most.
+    before it.  All rows of a movie's day are brought together once, which tells its users apart and counts them.
+    A movie then has one row for each day, so the windows over days hold a calendar at most.
     """
-    users = days.groupBy("movie_id", "day", "user_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    daily = users.groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+    # Counts and sums run along the users of a day, so its last row has them in full.
+    by_user = Window.partitionBy("movie_id", "day").orderBy("user_id")
+    running = F.dense_rank().over(by_user).cast("bigint").alias("users"), F.sum("n").over(by_user).alias("n"), F.sum("total").over(by_user).alias("total")
+    last = F.lead(F.lit(False), 1, True).over(by_user).alias("last")
+    daily = days.select("movie_id", "day", *running, last).where("last").drop("last")
     by_day = Window.partitionBy("movie_id").orderBy("day")
     usual = F.coalesce(F.sum("users").over(by_day.rangeBetween(-USUAL_DAYS, -1)), F.lit(0))
     busy = daily.withColumn("usual", usual).where((F.col("users") >= min_users) & (F.col("users") * USUAL_DAYS >= factor * F.col("usual")))

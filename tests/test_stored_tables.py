@@ -99,3 +99,16 @@ def test_bursts_are_the_same_whatever_the_order_of_arrival(spark, tmp_path):
     everything = spark.createDataFrame(steady + burst + alone, SCHEMAS["movie_ratings"])
     assert rows_of(found.collect()) == rows_of(rating_bursts(user_days(everything)).collect())
     assert [r[:4] for r in rows_of(found.collect())] == [r[:4] for r in expected]
+
+
+def test_users_of_a_day_are_told_apart_in_one_shuffle(spark):
+    # The batches share users, and some rows have no user; those count as one.
+    users = ["a", "b", None, "c"], ["b", None, "a"]
+    batches = [spark.createDataFrame([(u, "m", 4.0, 9 * DAY, "f") for u in batch] + [("a", "n", 1.0, 9 * DAY, "f")], SCHEMAS["movie_ratings"]) for batch in users]
+    stored = user_days(batches[0]).unionByName(user_days(batches[1])).persist()
+    found = {n: rating_bursts(stored, min_users=n) for n in (1, 4, 5)}
+    assert {n: sorted((r.movie_id, r.n_ratings, r.avg_rating) for r in rows.collect()) for n, rows in found.items()} == {1: [("m", 7, 4.0), ("n", 2, 1.0)], 4: [("m", 7, 4.0)], 5: []}
+    # One shuffle for the users of each day, and one for the days of each movie.
+    plan = rating_bursts(spark.createDataFrame(stored.collect(), stored.schema))._jdf.queryExecution().executedPlan().toString()
+    stored.unpersist()
+    assert plan.count("Exchange hashpartitioning") == 2
