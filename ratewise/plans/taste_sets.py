liked_genre_sets: join ratings to genres without summing them first

Symptom: The query shuffles about eight times as much as it reads, and reads a part of that twice.
Evidence: Ratings were first shuffled to sum them by user and movie, which saved few rows (8.0 to 7.1 million), and then shuffled again by movie to find the genres.
Fix: Ratings go to the genres directly, with the users of a common movie dealt over many tasks, and each user's own mean is summed where the ratings are read.
Effect: at 1 GB of input CPU 1016 -> 974 s, shuffle 3.70 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 956 -> 856 MB; at 6 GB of input CPU 5434 -> 4159 s, shuffle 37.26 -> 27.78 GB, spill 0.27 -> 0.16 GB, read 5.74 -> 8.75 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 1759 -> 1057 MB; with hot keys, at 1 GB of input CPU 821 -> 738 s, shuffle 2.90 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.30 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 822 -> 789 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.genres import movie_genres
+from ratewise.operators.relational import attach_spread
 from ratewise.plans.ratings import RATING_SCALE
 from ratewise.sources.dimensions import latest_films
 
@@ -17,11 +18,12 @@ def liked_genres(ratings: DataFrame, films: DataFrame, min_count: int = 5) -> Da
     Means are compared by whole numbers of half stars, so equal ones are equal.
     """
     valid = ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isin(RATING_SCALE))
-    halves = F.sum((F.col("rating") * 2).cast("bigint"))
-    totals = valid.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), halves.alias("halves"))
-    sums = F.sum("n").alias("n"), F.sum("halves").alias("halves")
-    own = totals.groupBy("user_id").agg(F.sum("n").alias("all_n"), F.sum("halves").alias("all_halves"))
-    by_genre = totals.join(movie_genres(latest_films(films)), "movie_id").groupBy("user_id", "genre").agg(*sums)
+    n, halves = F.count(F.lit(1)), F.sum((F.col("rating") * 2).cast("bigint"))
+    own = valid.groupBy("user_id").agg(n.alias("all_n"), halves.alias("all_halves"))
+    genres = movie_genres(latest_films(films)).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    # A movie may hold a large share of the ratings, so its users are dealt over many tasks.
+    rated = attach_spread(valid.select("user_id", "movie_id", "rating"), genres, "movie_id", "user_id")
+    by_genre = rated.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre").agg(n.alias("n"), halves.alias("halves"))
     above = F.col("halves") * F.col("all_n") > F.col("all_halves") * F.col("n")
     return by_genre.where(F.col("n") >= min_count).join(own, "user_id").where(above).select("user_id", "genre")
 

@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -171,3 +172,15 @@ def test_liked_genre_sets_equal_counting_all_sets(spark, data_root, one_in):
     ]
     assert rows_of(taste_sets.liked_genre_sets(ratings, films, one_in=one_in).collect()) == rows_of(expected) and expected
     assert taste_sets.liked_genre_sets(ratings.limit(0), films).count() == 0
+
+
+def test_liked_genres_of_repeated_and_odd_rows_without_sums_by_movie(spark):
+    # The unlisted movie lowers the mean of u.  v has too few ratings of drama; w and v rate crime at their own mean.
+    rows = [("u", "1", 4.0, 1)] * 5 + [("u", "2", 3.0, 1)] * 5 + [("u", "unlisted", 1.0, 1)] * 5 + [("u", None, 5.0, 1), ("u", "2", 4.7, 1), ("u", "2", None, 1), ("u", "3", 5.0, 1)]
+    rows += [(None, "1", 5.0, 1)] * 5 + [(None, "2", 1.0, 1)] * 5 + [("v", "1", 5.0, 1)] * 4 + [("v", "2", 1.0, 1)] * 9 + [("w", "1", 3.0, 1)] * 6
+    films = _films(spark, [("1", "One", "War", 1), ("1", "One", "Drama| Drama ||Crime", 2), ("1", "One", None, 3), ("2", "Two", "Crime", 4), ("3", "Three", None, 5)])
+    liked = taste_sets.liked_genres(_ratings(spark, rows), films)
+    assert sorted(map(tuple, liked.collect())) == [("u", "Crime"), ("u", "Drama")]
+    plan = liked._jdf.queryExecution().executedPlan().toString()
+    # Ratings meet their movies without being summed first, and those of one movie in many tasks.
+    assert not re.search(r"hashpartitioning\(user_id#\d+, movie_id", plan) and re.search(r"hashpartitioning\(movie_id#\d+, _part", plan)
